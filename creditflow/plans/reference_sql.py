@@ -1,0 +1,138 @@
+"""DuckDB statements that state what several jobs return, used to test them.
+
+Each constant is plain SQL over the feeds registered as views under their own names. The
+shared prelude defines valid visits and orders exactly as the jobs do.
+"""
+
+VALID_INPUTS = r"""
+WITH s_rows AS (SELECT DISTINCT * FROM session_sources),
+s_single AS (SELECT session_id FROM s_rows GROUP BY session_id HAVING count(*) = 1),
+s_parsed AS (
+  SELECT r.*,
+    CASE WHEN regexp_matches(event_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+          AND regexp_matches(event_time, '^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_cast(event_date || ' ' || lpad(event_time, 8, '0') AS TIMESTAMP) END AS session_datetime
+  FROM s_rows r JOIN s_single USING (session_id)
+  WHERE channel_name IS NOT NULL
+),
+valid_sessions AS (
+  SELECT *, CAST(session_datetime AS DATE) AS session_date FROM s_parsed WHERE session_datetime IS NOT NULL
+),
+o_parsed AS (
+  SELECT DISTINCT conv_id, user_id, conv_date AS conv_date_text, conv_time, revenue,
+    CASE WHEN regexp_matches(conv_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+          AND regexp_matches(conv_time, '^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_cast(conv_date || ' ' || lpad(conv_time, 8, '0') AS TIMESTAMP) END AS conversion_datetime
+  FROM conversions
+),
+valid_orders AS (
+  SELECT conv_id, user_id, conversion_datetime, CAST(conversion_datetime AS DATE) AS conv_date, revenue,
+         CASE WHEN revenue > 0 THEN 1 ELSE 0 END AS conversion
+  FROM o_parsed WHERE conversion_datetime IS NOT NULL
+),
+journeys AS (
+  SELECT c.conv_id AS conversion_id, s.session_id, s.channel_name AS channel_label,
+         s.impression_interaction, s.holder_engagement, s.closer_engagement, c.conversion,
+         s.session_datetime, c.conversion_datetime AS "timestamp",
+         s.session_date, c.conv_date, c.user_id
+  FROM valid_orders c JOIN valid_sessions s
+    ON s.user_id = c.user_id AND s.session_datetime < c.conversion_datetime
+),
+held_out AS (SELECT DISTINCT conversion_id FROM training_journeys),
+to_score AS (SELECT * FROM journeys WHERE conversion_id NOT IN (SELECT conversion_id FROM held_out)),
+costs_clean AS (SELECT session_id, max(cost) AS cost FROM session_costs GROUP BY session_id),
+accepted AS (
+  SELECT r.response_id, r.requested_at, u.pos AS position, u.el.conversion_id AS conv_id,
+         u.el.session_id AS session_id, u.el.ihc AS ihc
+  FROM scorer_responses r,
+       LATERAL (SELECT unnest(r.value) AS el, generate_subscripts(r.value, 1) AS pos) u
+  WHERE r.status_code = 200
+),
+stored_credits AS (
+  SELECT conv_id, session_id, arg_max(ihc, (requested_at, response_id, position)) AS ihc
+  FROM accepted
+  WHERE conv_id IS NOT NULL AND session_id IS NOT NULL AND ihc IS NOT NULL
+  GROUP BY conv_id, session_id
+)
+"""
+
+JOURNEY_SELECT = """
+SELECT conversion_id, session_id, channel_label, impression_interaction, holder_engagement,
+       closer_engagement, conversion, session_datetime, "timestamp"
+"""
+
+CUSTOMER_JOURNEYS = VALID_INPUTS + JOURNEY_SELECT + "FROM journeys"
+
+CUSTOMER_JOURNEYS_DATE_RANGE = VALID_INPUTS + JOURNEY_SELECT + """FROM journeys
+WHERE conv_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
+  AND session_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'"""
+
+JOURNEYS_START_ONLY = VALID_INPUTS + JOURNEY_SELECT + """FROM journeys
+WHERE conv_date >= DATE '2024-11-01' AND session_date >= DATE '2024-11-01'"""
+
+JOURNEYS_END_ONLY = VALID_INPUTS + JOURNEY_SELECT + """FROM journeys
+WHERE conv_date <= DATE '2024-09-30' AND session_date <= DATE '2024-09-30'"""
+
+JOURNEYS_LOOKBACK = VALID_INPUTS + JOURNEY_SELECT + """FROM journeys
+WHERE session_datetime >= "timestamp" - INTERVAL 720 HOURS"""
+
+JOURNEYS_TO_SCORE = VALID_INPUTS + JOURNEY_SELECT + "FROM to_score"
+
+JOURNEYS_TO_SCORE_DATE_RANGE = VALID_INPUTS + JOURNEY_SELECT + """FROM to_score
+WHERE conv_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
+  AND session_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'"""
+
+JOURNEY_TOUCH_ORDER = VALID_INPUTS + """
+SELECT conversion_id, session_id,
+       CAST(row_number() OVER (PARTITION BY conversion_id ORDER BY session_datetime, session_id) AS INTEGER) AS touch_pos,
+       CAST(count(*) OVER (PARTITION BY conversion_id) AS INTEGER) AS journey_len
+FROM journeys"""
+
+JOURNEY_LENGTH_DISTRIBUTION = VALID_INPUTS + """
+SELECT journey_len, count(*) AS orders FROM (
+  SELECT conversion_id, count(*) AS journey_len FROM journeys GROUP BY conversion_id
+) GROUP BY journey_len"""
+
+MONTHLY_BACKFILL_JOURNEYS = VALID_INPUTS + """
+SELECT strftime(conv_date, '%Y-%m') AS month, conversion_id, session_id, channel_label,
+       impression_interaction, holder_engagement, closer_engagement, conversion,
+       session_datetime, "timestamp"
+FROM journeys
+WHERE strftime(conv_date, '%Y-%m') = strftime(session_date, '%Y-%m')
+  AND strftime(conv_date, '%Y-%m') BETWEEN '2024-08' AND '2024-12'"""
+
+CONVERSIONS_WITHOUT_JOURNEY = VALID_INPUTS + """
+SELECT conv_date, count(*) AS orders, coalesce(sum(revenue), 0) AS revenue
+FROM valid_orders
+WHERE conv_id NOT IN (SELECT conversion_id FROM journeys)
+GROUP BY conv_date"""
+
+USER_JOURNEY_SKEW_TOP = VALID_INPUTS + """
+, per_user AS (
+  SELECT user_id, count(*) AS journey_rows, count(DISTINCT conversion_id) AS orders
+  FROM journeys GROUP BY user_id
+), ranked AS (
+  SELECT p.*, (SELECT count(*) FROM valid_sessions v WHERE v.user_id = p.user_id) AS sessions,
+         row_number() OVER (ORDER BY journey_rows DESC, user_id) AS rank
+  FROM per_user p
+)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, journey_rows, orders, sessions FROM ranked WHERE rank <= 20"""
+
+HOLDOUT_BY_HASH = VALID_INPUTS + """
+, pop AS (SELECT DISTINCT conversion_id FROM journeys),
+ranked AS (
+  SELECT conversion_id, row_number() OVER (ORDER BY md5('42:' || conversion_id), conversion_id) AS rank
+  FROM pop
+)
+SELECT conversion_id, rank FROM ranked WHERE rank <= (SELECT floor(count(*) * 0.25) FROM pop)"""
+
+TRAINING_SET_EXPORT = VALID_INPUTS + """
+, pop AS (SELECT DISTINCT conversion_id FROM journeys),
+chosen AS (
+  SELECT conversion_id FROM (
+    SELECT conversion_id, row_number() OVER (ORDER BY md5('42:' || conversion_id), conversion_id) AS rank FROM pop
+  ) WHERE rank <= (SELECT floor(count(*) * 0.25) FROM pop)
+)
+SELECT conversion_id, session_id, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp",
+       channel_label, holder_engagement, closer_engagement, conversion, impression_interaction
+FROM journeys WHERE conversion_id IN (SELECT conversion_id FROM chosen)"""
