@@ -59,40 +59,54 @@ DEFAULT_REDISTRIBUTION = {
 }
 
 
-def redistribute(
-    df: DataFrame, credit: str, setting: Redistribution, scan: Scan, out: str, tag: str
-) -> DataFrame:
+def redistribute(df: DataFrame, specs: list[tuple[str, Redistribution, str]], scan: Scan) -> DataFrame:
     """Move the credit of listed channels to receiving touches of the same journey.
 
-    Donors are touches whose ``channel_label`` is exactly in the list. Receivers are the other
-    touches whose credit in ``credit`` is at least the threshold. Each donor splits its credit
-    equally among its receivers in the setting's direction (earlier, later or any other
-    position) and keeps it when it has none. Totals per journey are conserved.
+    ``specs`` holds (credit column, setting, output column) triples, handled together so that
+    all of them share two scans along the journey. Donors are touches whose ``channel_label``
+    is exactly in the setting's list. Receivers are the other touches whose credit is at least
+    the threshold. Each donor splits its credit equally among its receivers in the setting's
+    direction (earlier, later or any other position) and keeps it when it has none. Totals per
+    journey are conserved.
     """
-    donor = F.coalesce(F.col("channel_label").isin(list(setting.channel_labels)), F.lit(False))
-    receiver = ~donor & (F.col(credit) >= F.lit(float(setting.receive_threshold)))
-    d, e, q = f"_{tag}_d", f"_{tag}_e", f"_{tag}_q"
-    df = df.withColumn(d, donor)
-    df = scan(df, {e: receiver.cast("double")})
-    if setting.direction == LATER:
-        receivers = F.col(f"{e}_tot") - F.col(f"{e}_cum")
-    elif setting.direction == EARLIER:
-        receivers = F.col(f"{e}_cum") - F.col(e)
-    elif setting.direction == ANY:
-        receivers = F.col(f"{e}_tot")
-    else:
-        raise ValueError(f"unknown direction {setting.direction!r}")
-    gives = F.col(d) & (receivers > 0)
-    df = scan(df, {q: F.when(gives, F.col(credit) / receivers).otherwise(F.lit(0.0))})
-    if setting.direction == LATER:
-        incoming = F.col(f"{q}_cum")
-    elif setting.direction == EARLIER:
-        incoming = F.col(f"{q}_tot") - F.col(f"{q}_cum")
-    else:
-        incoming = F.col(f"{q}_tot")
-    kept = F.when(gives, F.lit(0.0)).otherwise(F.col(credit))
-    received = F.when(F.col(e) > 0, incoming).otherwise(F.lit(0.0))
-    return df.withColumn(out, kept + received)
+    def donor(setting: Redistribution):
+        return F.coalesce(F.col("channel_label").isin(list(setting.channel_labels)), F.lit(False))
+
+    receivers_of = {}
+    e_values = {}
+    for i, (credit, setting, _) in enumerate(specs):
+        if setting.direction not in (LATER, EARLIER, ANY):
+            raise ValueError(f"unknown direction {setting.direction!r}")
+        receiver = ~donor(setting) & (F.col(credit) >= F.lit(float(setting.receive_threshold)))
+        e_values[f"_e{i}"] = receiver.cast("double")
+    df = scan(df, e_values)
+    q_values = {}
+    for i, (credit, setting, _) in enumerate(specs):
+        e = f"_e{i}"
+        if setting.direction == LATER:
+            receivers = F.col(f"{e}_tot") - F.col(f"{e}_cum")
+        elif setting.direction == EARLIER:
+            receivers = F.col(f"{e}_cum") - F.col(e)
+        else:
+            receivers = F.col(f"{e}_tot")
+        receivers_of[i] = receivers
+        gives = donor(setting) & (receivers > 0)
+        q_values[f"_q{i}"] = F.when(gives, F.col(credit) / receivers).otherwise(F.lit(0.0))
+    df = scan(df, q_values)
+    outputs = {}
+    for i, (credit, setting, out) in enumerate(specs):
+        q = f"_q{i}"
+        if setting.direction == LATER:
+            incoming = F.col(f"{q}_cum")
+        elif setting.direction == EARLIER:
+            incoming = F.col(f"{q}_tot") - F.col(f"{q}_cum")
+        else:
+            incoming = F.col(f"{q}_tot")
+        gives = donor(setting) & (receivers_of[i] > 0)
+        kept = F.when(gives, F.lit(0.0)).otherwise(F.col(credit))
+        received = F.when(F.col(f"_e{i}") > 0, incoming).otherwise(F.lit(0.0))
+        outputs[out] = kept + received
+    return df.select("*", *[col.alias(name) for name, col in outputs.items()])
 
 
 def equal_share_credits(journeys: DataFrame) -> DataFrame:
@@ -111,7 +125,7 @@ def redistributed_equal_share(
 
     def logic(df: DataFrame, scan: Scan) -> DataFrame:
         df = df.withColumn("_base", F.lit(1.0) / F.col("journey_len"))
-        df = redistribute(df, "_base", setting, scan, "ihc", "r")
+        df = redistribute(df, [("_base", setting, "ihc")], scan)
         return df.select(F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
 
     return per_journey(journeys, logic, **scan_options)
@@ -186,13 +200,14 @@ def score_journeys(
             "_raw_closer": F.when(F.col("closer_engagement") != 0, m).otherwise(F.lit(0.0)),
         }
         df = scan(df, raw)
+        normalised = []
         for p in PHASES:
             tot = F.col(f"_raw_{p}_tot")
-            df = df.withColumn(
-                f"_c_{p}", F.when(tot > 0, F.col(f"_raw_{p}") / tot).otherwise(F.lit(0.0))
+            normalised.append(
+                F.when(tot > 0, F.col(f"_raw_{p}") / tot).otherwise(F.lit(0.0)).alias(f"_c_{p}")
             )
-        for p in PHASES:
-            df = redistribute(df, f"_c_{p}", settings[p], scan, f"_r_{p}", p[:4])
+        df = df.select("*", *normalised)
+        df = redistribute(df, [(f"_c_{p}", settings[p], f"_r_{p}") for p in PHASES], scan)
         active = {p: (F.col(f"_raw_{p}_tot") > 0).cast("double") for p in PHASES}
         numerator = sum(
             (F.lit(float(weights[p])) * active[p] * F.col(f"_r_{p}") for p in PHASES), F.lit(0.0)

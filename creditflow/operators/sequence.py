@@ -7,6 +7,8 @@ journeys (longer than ``split_rows``) take a chunked path instead: positions are
 chunks of ``chunk_rows``, running sums are taken inside each chunk, chunk totals are
 accumulated over the small per-journey chunk table, and the two are added. Every group is then
 at most one chunk. Positions are known before the scan (``touch_pos``), so chunks need no sort.
+Each chunked scan is checkpointed to the shared checkpoint folder, which also lets a long run
+resume from it after losing executors.
 
 Callers write per-journey logic once as a function of a scan and run it through
 :func:`per_journey`, which applies it to both parts and unions the results.
@@ -64,13 +66,15 @@ def chunked_scan(
             *[F.coalesce(F.sum(f"_{n}_chunk").over(earlier), F.lit(0.0)).alias(f"_{n}_off") for n in values],
             *[F.sum(f"_{n}_chunk").over(every).alias(f"{n}_tot") for n in values],
         )
-        out = df.join(offsets, [key, "_chunk"], "inner")
-        return out.select(
+        out = df.join(offsets, [key, "_chunk"], "inner").select(
             *base_cols,
             *values,
             *[(F.col(f"_{n}_in") + F.col(f"_{n}_off")).alias(f"{n}_cum") for n in values],
             *[F.col(f"{n}_tot") for n in values],
         )
+        # The result feeds both sides of the next scan's join; cutting the lineage here keeps
+        # the plan linear in the number of scans instead of doubling with each one.
+        return out.checkpoint(eager=True)
 
     return scan
 
@@ -86,4 +90,8 @@ def per_journey(
     """Run ``logic`` over ordinary journeys with a window scan and long ones chunked."""
     short = journeys.where(F.col(length_col) <= split_rows)
     long = journeys.where(F.col(length_col) > split_rows)
-    return logic(short, window_scan()).unionByName(logic(long, chunked_scan(chunk_rows)))
+    result = logic(short, window_scan())
+    # The length filter reaches the order side of the pairing, so this probe is cheap.
+    if long.limit(1).count():
+        result = result.unionByName(logic(long, chunked_scan(chunk_rows)))
+    return result
