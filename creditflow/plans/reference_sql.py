@@ -136,3 +136,310 @@ chosen AS (
 SELECT conversion_id, session_id, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp",
        channel_label, holder_engagement, closer_engagement, conversion, impression_interaction
 FROM journeys WHERE conversion_id IN (SELECT conversion_id FROM chosen)"""
+
+SESSIONS_TYPED = VALID_INPUTS + """
+SELECT session_id, user_id, channel_name, session_datetime, session_date,
+       holder_engagement, closer_engagement, impression_interaction
+FROM valid_sessions"""
+
+SESSION_QUARANTINE = VALID_INPUTS + r"""
+, conflicted AS (SELECT session_id FROM s_rows GROUP BY session_id HAVING count(*) > 1)
+SELECT session_id, user_id, event_date, event_time, channel_name, holder_engagement,
+       closer_engagement, impression_interaction,
+       CASE WHEN session_id IN (SELECT session_id FROM conflicted) THEN 'conflicting_rows'
+            WHEN channel_name IS NULL THEN 'null_channel'
+            ELSE 'bad_datetime' END AS reason
+FROM s_rows
+WHERE session_id IN (SELECT session_id FROM conflicted)
+   OR channel_name IS NULL
+   OR NOT (regexp_matches(event_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           AND coalesce(regexp_matches(event_time, '^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$'), false)
+           AND try_cast(event_date || ' ' || lpad(event_time, 8, '0') AS TIMESTAMP) IS NOT NULL)"""
+
+CONVERSIONS_TYPED = VALID_INPUTS + """
+SELECT conv_id, user_id, conversion_datetime, conv_date, revenue, CAST(conversion AS INTEGER) AS conversion
+FROM valid_orders"""
+
+SESSION_COSTS_CLEAN = VALID_INPUTS + "SELECT session_id, cost FROM costs_clean"
+
+CHANNEL_LABEL_AUDIT = VALID_INPUTS + r"""
+, vocab(label) AS (VALUES ('Affiliate & Partnerships'), ('Direct Traffic'), ('FB & IG Ads'),
+  ('Lead Generation'), ('Microsoft Ads'), ('Newsletter & Email'), ('Organic Traffic'),
+  ('Paid Search Brand'), ('Paid Search Non Brand'), ('Performance Max'), ('Pinterest Ads'),
+  ('Referral'), ('Social Organic'), ('TikTok Ads'), ('Untracked Conversions'), ('YouTube Ads'))
+SELECT channel_name, count(*) AS rows,
+  (SELECT label FROM vocab
+   WHERE lower(label) = lower(regexp_replace(regexp_replace(channel_name, '\s+', ' ', 'g'), '^ | $', '', 'g'))) AS canonical
+FROM session_sources
+WHERE channel_name IS NOT NULL AND channel_name NOT IN (SELECT label FROM vocab)
+GROUP BY channel_name"""
+
+ORPHAN_COSTS = VALID_INPUTS + """
+SELECT session_id, cost FROM costs_clean
+WHERE session_id NOT IN (SELECT session_id FROM session_sources)"""
+
+TRAINING_FILE_IDS = VALID_INPUTS + """
+SELECT conversion_id, count(*) AS touches,
+       conversion_id IN (SELECT conv_id FROM conversions) AS known
+FROM training_journeys GROUP BY conversion_id"""
+
+TRAINING_FILE_DRIFT = VALID_INPUTS + """
+SELECT t.conversion_id, t.session_id,
+       CASE WHEN t.conversion_id IN (SELECT conv_id FROM valid_orders) THEN 'not_in_journey'
+            ELSE 'unknown_order' END AS reason
+FROM training_journeys t
+WHERE NOT EXISTS (SELECT 1 FROM journeys j
+                  WHERE j.conversion_id = t.conversion_id AND j.session_id = t.session_id)"""
+
+INPUT_CONSTRAINT_VIOLATIONS = VALID_INPUTS + r"""
+, s AS (SELECT * FROM session_sources), c AS (SELECT * FROM conversions), k AS (SELECT * FROM session_costs)
+SELECT 'session_sources' AS table_name, 'not_null:session_id' AS rule, count(*) FILTER (WHERE session_id IS NULL) AS violations FROM s
+UNION ALL SELECT 'session_sources', 'not_null:user_id', count(*) FILTER (WHERE user_id IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:event_date', count(*) FILTER (WHERE event_date IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:event_time', count(*) FILTER (WHERE event_time IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:channel_name', count(*) FILTER (WHERE channel_name IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:holder_engagement', count(*) FILTER (WHERE holder_engagement IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:closer_engagement', count(*) FILTER (WHERE closer_engagement IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'not_null:impression_interaction', count(*) FILTER (WHERE impression_interaction IS NULL) FROM s
+UNION ALL SELECT 'session_sources', 'unique_key', count(*) - count(DISTINCT session_id) FROM s
+UNION ALL SELECT 'session_sources', 'datetime_format', count(*) FILTER (WHERE event_date IS NOT NULL AND event_time IS NOT NULL AND NOT (
+    regexp_matches(event_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND regexp_matches(event_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    AND try_cast(event_date || ' ' || event_time AS TIMESTAMP) IS NOT NULL)) FROM s
+UNION ALL SELECT 'conversions', 'not_null:conv_id', count(*) FILTER (WHERE conv_id IS NULL) FROM c
+UNION ALL SELECT 'conversions', 'not_null:user_id', count(*) FILTER (WHERE user_id IS NULL) FROM c
+UNION ALL SELECT 'conversions', 'not_null:conv_date', count(*) FILTER (WHERE conv_date IS NULL) FROM c
+UNION ALL SELECT 'conversions', 'not_null:conv_time', count(*) FILTER (WHERE conv_time IS NULL) FROM c
+UNION ALL SELECT 'conversions', 'not_null:revenue', count(*) FILTER (WHERE revenue IS NULL) FROM c
+UNION ALL SELECT 'conversions', 'unique_key', count(*) - count(DISTINCT conv_id) FROM c
+UNION ALL SELECT 'conversions', 'datetime_format', count(*) FILTER (WHERE conv_date IS NOT NULL AND conv_time IS NOT NULL AND NOT (
+    regexp_matches(conv_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND regexp_matches(conv_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    AND try_cast(conv_date || ' ' || conv_time AS TIMESTAMP) IS NOT NULL)) FROM c
+UNION ALL SELECT 'session_costs', 'not_null:session_id', count(*) FILTER (WHERE session_id IS NULL) FROM k
+UNION ALL SELECT 'session_costs', 'unique_key', count(*) - count(DISTINCT session_id) FROM k"""
+
+EQUAL_SHARE_CREDITS = VALID_INPUTS + """
+SELECT conversion_id AS conv_id, session_id,
+       1.0 / count(*) OVER (PARTITION BY conversion_id) AS ihc
+FROM to_score"""
+
+# Redistribution of equal-share credits, stated pair by pair: every (donor, receiver) pair of
+# a journey is listed, which is quadratic but independent of the running-sum formulation.
+_REDISTRIBUTION_TEMPLATE = """
+, base AS (
+  SELECT conversion_id, session_id, channel_label,
+         row_number() OVER (PARTITION BY conversion_id ORDER BY session_datetime, session_id) AS pos,
+         1.0 / count(*) OVER (PARTITION BY conversion_id) AS credit
+  FROM to_score
+),
+flagged AS (
+  SELECT *, coalesce(channel_label IN ({labels}), false) AS donor,
+         NOT coalesce(channel_label IN ({labels}), false) AND credit >= {threshold} AS receiver
+  FROM base
+),
+pairs AS (
+  SELECT d.conversion_id, d.session_id AS donor_id, r.session_id AS receiver_id, d.credit
+  FROM flagged d JOIN flagged r
+    ON d.conversion_id = r.conversion_id AND d.donor AND r.receiver AND {direction}
+),
+gives AS (
+  SELECT conversion_id, donor_id, credit / count(*) AS share FROM pairs GROUP BY conversion_id, donor_id, credit
+),
+received AS (
+  SELECT p.conversion_id, p.receiver_id, sum(g.share) AS got
+  FROM pairs p JOIN gives g ON p.conversion_id = g.conversion_id AND p.donor_id = g.donor_id
+  GROUP BY p.conversion_id, p.receiver_id
+)
+SELECT f.conversion_id AS conv_id, f.session_id,
+       CASE WHEN f.donor AND f.session_id IN (SELECT donor_id FROM gives g WHERE g.conversion_id = f.conversion_id)
+            THEN 0.0 ELSE f.credit END + coalesce(r.got, 0.0) AS ihc
+FROM flagged f LEFT JOIN received r ON r.conversion_id = f.conversion_id AND r.receiver_id = f.session_id"""
+
+_ALL_LABELS = (
+    "'Affiliate & Partnerships', 'Direct Traffic', 'FB & IG Ads', 'Lead Generation', 'Microsoft Ads', "
+    "'Newsletter & Email', 'Organic Traffic', 'Paid Search Brand', 'Paid Search Non Brand', "
+    "'Performance Max', 'Pinterest Ads', 'Referral', 'Social Organic', 'TikTok Ads', "
+    "'Untracked Conversions', 'YouTube Ads'"
+)
+
+REDISTRIBUTE_LATER = VALID_INPUTS + _REDISTRIBUTION_TEMPLATE.format(
+    labels="'Paid Search Brand', 'Newsletter & Email', 'Performance Max'", threshold="0.1", direction="r.pos > d.pos"
+)
+REDISTRIBUTE_EARLIER = VALID_INPUTS + _REDISTRIBUTION_TEMPLATE.format(
+    labels=_ALL_LABELS, threshold="0", direction="r.pos < d.pos"
+)
+REDISTRIBUTE_ANY = VALID_INPUTS + _REDISTRIBUTION_TEMPLATE.format(
+    labels=_ALL_LABELS, threshold="0", direction="r.pos <> d.pos"
+)
+
+CREDIT_UPSERT = VALID_INPUTS + "SELECT conv_id, session_id, ihc FROM stored_credits"
+
+SCORER_RESPONSE_ROWS = """
+SELECT r.response_id, r.batch_no, r.status_code, CAST(u.pos AS INTEGER) AS position,
+       u.el.conversion_id AS conversion_id, u.el.session_id AS session_id, u.el.ihc AS ihc
+FROM scorer_responses r,
+     LATERAL (SELECT unnest(r.value) AS el, generate_subscripts(r.value, 1) AS pos) u
+WHERE r.value IS NOT NULL"""
+
+SCORER_REJECTS = """
+SELECT r.response_id, r.batch_no, r.status_code, r.error,
+       CAST(coalesce(len(r.value), 0) AS INTEGER) AS credit_rows,
+       EXISTS (SELECT 1 FROM scorer_responses o
+               WHERE o.batch_no = r.batch_no AND o.status_code = 200 AND o.requested_at > r.requested_at) AS recovered
+FROM scorer_responses r WHERE r.status_code <> 200"""
+
+CREDIT_CONSTRAINT_VIOLATIONS = VALID_INPUTS + """
+, el AS (SELECT conv_id AS conversion_id, session_id, ihc FROM accepted)
+SELECT 'null_ihc' AS rule, count(*) FILTER (WHERE ihc IS NULL) AS violations FROM el
+UNION ALL SELECT 'negative_ihc', count(*) FILTER (WHERE ihc < 0) FROM el
+UNION ALL SELECT 'repeated_key', count(*) - (SELECT count(*) FROM (SELECT DISTINCT conversion_id, session_id FROM el)) FROM el
+UNION ALL SELECT 'unknown_session', count(*) FILTER (WHERE session_id IS NULL OR session_id NOT IN (SELECT session_id FROM session_sources WHERE session_id IS NOT NULL)) FROM el
+UNION ALL SELECT 'unknown_order', count(*) FILTER (WHERE conversion_id IS NULL OR conversion_id NOT IN (SELECT conv_id FROM conversions WHERE conv_id IS NOT NULL)) FROM el
+UNION ALL SELECT 'not_in_journey', count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM journeys j WHERE j.conversion_id = el.conversion_id AND j.session_id = el.session_id)) FROM el"""
+
+HOLDOUT_LEAKAGE = VALID_INPUTS + """
+SELECT conv_id, session_id, ihc FROM stored_credits
+WHERE conv_id IN (SELECT conversion_id FROM training_journeys)"""
+
+CREDIT_SUM_CHECK = VALID_INPUTS + """
+, per_order AS (SELECT conv_id, count(*) AS credit_rows, sum(ihc) AS ihc_sum FROM stored_credits GROUP BY conv_id),
+lengths AS (SELECT conversion_id, count(*) AS journey_rows FROM journeys GROUP BY conversion_id)
+SELECT p.conv_id, p.credit_rows, p.ihc_sum, coalesce(l.journey_rows, 0) AS journey_rows,
+       CASE WHEN abs(p.ihc_sum - 1.0) > 1e-6 THEN 'sum_off'
+            WHEN p.credit_rows <> coalesce(l.journey_rows, 0) THEN 'rows_mismatch' ELSE 'ok' END AS status
+FROM per_order p LEFT JOIN lengths l ON l.conversion_id = p.conv_id"""
+
+STALE_CREDITS = VALID_INPUTS + """
+, credited AS (SELECT DISTINCT conv_id FROM stored_credits),
+missing AS (
+  SELECT j.conversion_id AS conv_id, count(*) AS n FROM journeys j
+  WHERE j.conversion_id IN (SELECT conv_id FROM credited)
+    AND NOT EXISTS (SELECT 1 FROM stored_credits c WHERE c.conv_id = j.conversion_id AND c.session_id = j.session_id)
+  GROUP BY 1),
+extra AS (
+  SELECT c.conv_id, count(*) AS n FROM stored_credits c
+  WHERE NOT EXISTS (SELECT 1 FROM journeys j WHERE j.conversion_id = c.conv_id AND j.session_id = c.session_id)
+  GROUP BY 1)
+SELECT k.conv_id, coalesce(m.n, 0) AS missing_sessions, coalesce(e.n, 0) AS extra_sessions
+FROM credited k LEFT JOIN missing m USING (conv_id) LEFT JOIN extra e USING (conv_id)
+WHERE coalesce(m.n, 0) > 0 OR coalesce(e.n, 0) > 0"""
+
+_ATTRIBUTED = """
+, attributed AS (
+  SELECT s.session_id, s.channel_name, s.session_date AS date, c.conv_id, c.ihc, o.revenue, k.cost
+  FROM valid_sessions s
+  LEFT JOIN {credits} c ON c.session_id = s.session_id
+  LEFT JOIN costs_clean k ON k.session_id = s.session_id
+  LEFT JOIN valid_orders o ON o.conv_id = c.conv_id
+),
+metrics AS (
+  SELECT channel_name, date, count(DISTINCT session_id) AS visits, count(DISTINCT conv_id) AS conversions,
+         sum(ihc) AS ihc, coalesce(sum(revenue * ihc), 0) AS ihc_revenue, coalesce(sum(cost), 0) AS cost
+  FROM attributed GROUP BY channel_name, date
+),
+once AS (
+  SELECT s.channel_name, s.session_date AS date, coalesce(sum(k.cost), 0) AS cost_once
+  FROM valid_sessions s LEFT JOIN costs_clean k ON k.session_id = s.session_id
+  GROUP BY 1, 2
+)
+"""
+
+_EQUAL_SHARE = """
+, equal_share AS (
+  SELECT conversion_id AS conv_id, session_id, 1.0 / count(*) OVER (PARTITION BY conversion_id) AS ihc FROM to_score
+)
+"""
+
+_ROUND2 = "CAST(round(CAST({x} AS DECIMAL(38,8)), 2) AS DOUBLE)"
+_IN_BAND = "ihc IS NOT NULL AND CAST(ihc AS DECIMAL(38,8)) BETWEEN 0 AND 2"
+
+ATTRIBUTED_SESSIONS = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + """
+SELECT session_id, channel_name, date, conv_id, ihc, revenue, cost FROM attributed"""
+
+CHANNEL_DAY_METRICS = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + """
+SELECT channel_name, date, visits, conversions, ihc, ihc_revenue, cost FROM metrics"""
+
+CHANNEL_REPORT = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + f"""
+SELECT channel_name, date, cost, {_ROUND2.format(x='coalesce(ihc, 0)')} AS ihc,
+       {_ROUND2.format(x='ihc_revenue')} AS ihc_revenue
+FROM metrics WHERE {_IN_BAND}"""
+
+CHANNEL_REPORT_UNBANDED = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + f"""
+SELECT channel_name, date, cost, {_ROUND2.format(x='coalesce(ihc, 0)')} AS ihc,
+       {_ROUND2.format(x='ihc_revenue')} AS ihc_revenue
+FROM metrics"""
+
+CHANNEL_REPORT_COST_ONCE = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + f"""
+SELECT m.channel_name, m.date, o.cost_once AS cost, {_ROUND2.format(x='coalesce(m.ihc, 0)')} AS ihc,
+       {_ROUND2.format(x='m.ihc_revenue')} AS ihc_revenue
+FROM metrics m JOIN once o USING (channel_name, date) WHERE {_IN_BAND.replace('ihc', 'm.ihc')}"""
+
+CHANNEL_REPORT_EQUAL_SHARE = VALID_INPUTS + _EQUAL_SHARE + _ATTRIBUTED.format(credits="equal_share") + f"""
+SELECT channel_name, date, cost, {_ROUND2.format(x='coalesce(ihc, 0)')} AS ihc,
+       {_ROUND2.format(x='ihc_revenue')} AS ihc_revenue
+FROM metrics WHERE {_IN_BAND}"""
+
+CHANNEL_TOTALS_KPIS = VALID_INPUTS + _EQUAL_SHARE + _ATTRIBUTED.format(credits="equal_share") + f"""
+, per_channel AS (
+  SELECT channel_name, sum(cost) AS cost, {_ROUND2.format(x='sum(coalesce(ihc, 0))')} AS ihc,
+         {_ROUND2.format(x='sum(ihc_revenue)')} AS ihc_revenue
+  FROM metrics GROUP BY channel_name
+)
+SELECT channel_name, cost, ihc, ihc_revenue,
+       coalesce({_ROUND2.format(x='cost / nullif(ihc, 0)')}, 0) AS cpo,
+       coalesce({_ROUND2.format(x='ihc_revenue / nullif(cost, 0)')}, 0) AS roas
+FROM per_channel"""
+
+BAND_DROP_AUDIT = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + """
+SELECT channel_name, date,
+       CASE WHEN ihc IS NULL THEN 'no_credit'
+            WHEN CAST(ihc AS DECIMAL(38,8)) > 2 THEN 'above_band' ELSE 'below_band' END AS reason,
+       ihc, cost
+FROM metrics WHERE ihc IS NULL OR CAST(ihc AS DECIMAL(38,8)) > 2 OR CAST(ihc AS DECIMAL(38,8)) < 0"""
+
+COST_INFLATION_AUDIT = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + """
+SELECT m.channel_name, m.date, m.cost AS cost_per_credit, o.cost_once AS cost_per_session,
+       m.cost / nullif(o.cost_once, 0) AS ratio
+FROM metrics m JOIN once o USING (channel_name, date)"""
+
+UNATTRIBUTED_SPEND = VALID_INPUTS + """
+SELECT s.channel_name, s.session_date AS date, count(*) AS sessions, coalesce(sum(k.cost), 0) AS cost
+FROM valid_sessions s LEFT JOIN costs_clean k ON k.session_id = s.session_id
+WHERE s.session_id NOT IN (SELECT session_id FROM stored_credits)
+GROUP BY 1, 2"""
+
+REVENUE_RECONCILIATION = VALID_INPUTS + """
+, credited AS (
+  SELECT c.conv_id, sum(c.ihc * o.revenue) AS attributed FROM stored_credits c
+  JOIN valid_orders o ON o.conv_id = c.conv_id GROUP BY c.conv_id
+)
+SELECT o.conv_date, coalesce(sum(o.revenue), 0) AS total_revenue,
+       coalesce(sum(c.attributed), 0) AS attributed_revenue, count(c.conv_id) AS credited_orders
+FROM valid_orders o LEFT JOIN credited c ON c.conv_id = o.conv_id
+GROUP BY o.conv_date"""
+
+CHANNEL_REPORT_EXPORT = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + f"""
+, report AS (
+  SELECT channel_name, date, cost, {_ROUND2.format(x='coalesce(ihc, 0)')} AS ihc,
+         {_ROUND2.format(x='ihc_revenue')} AS ihc_revenue
+  FROM metrics WHERE {_IN_BAND}
+)
+SELECT *, coalesce({_ROUND2.format(x='cost / nullif(ihc, 0)')}, 0) AS cpo,
+          coalesce({_ROUND2.format(x='ihc_revenue / nullif(cost, 0)')}, 0) AS roas
+FROM report"""
+
+STREAMING_CHANNEL_SPEND = VALID_INPUTS + """
+SELECT s.channel_name, s.session_date AS date, count(*) AS visits, coalesce(sum(k.cost), 0) AS cost
+FROM valid_sessions s LEFT JOIN costs_clean k ON k.session_id = s.session_id
+GROUP BY 1, 2"""
+
+RUN_SUMMARY = VALID_INPUTS + _ATTRIBUTED.format(credits="stored_credits") + f"""
+, report AS (SELECT * FROM metrics WHERE {_IN_BAND})
+SELECT (SELECT count(*) FROM journeys) AS journey_rows,
+       (SELECT count(DISTINCT conversion_id) FROM journeys) AS orders_with_journey,
+       CAST(floor((SELECT count(DISTINCT conversion_id) FROM journeys) * 0.25) AS BIGINT) AS sample_size,
+       (SELECT count(DISTINCT conversion_id) FROM journeys
+        WHERE conversion_id IN (SELECT conversion_id FROM held_out)) AS held_out_orders,
+       (SELECT count(*) FROM to_score) AS rows_to_score,
+       (SELECT count(*) FROM stored_credits) AS credit_rows,
+       (SELECT count(*) FROM report) AS report_rows"""

@@ -111,4 +111,6 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report back with its declared types."""
     return spark.read.schema(
         "channel_name string, date date, cost double, ihc double, ihc_revenue double, cpo double, roas double"
-    ).option("header", True).csv(path)
+    ).option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)
