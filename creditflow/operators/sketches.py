@@ -20,13 +20,19 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_RSD = 0.01
+DEFAULT_LG_K = 14
 
 
-def approx_channel_visits(sessions: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct visits per channel and day (HyperLogLog++, mergeable partials)."""
+def approx_channel_visits(sessions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct visits per channel and day.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``), combined before the shuffle. With
+    ``lg_k = 14`` the relative standard error is about 0.8%, and small groups are counted
+    from stored hash coupons, so days with few visits are (nearly) exact rather than carrying
+    the register collisions of a plain HyperLogLog.
+    """
     return sessions.groupBy("channel_name", F.col("session_date").alias("date")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("est_visits")
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("est_visits")
     )
 
 
