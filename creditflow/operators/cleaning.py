@@ -5,14 +5,14 @@ form a real timestamp. Exact re-sends count once; a visit id whose rows differ i
 unusable altogether, because no row can be trusted over the other. Orders are valid when their
 date and time form a real timestamp; exact repeats count once.
 
-Conflicts are found in one aggregation keyed by ``session_id``: the smallest and largest whole
-row of each id are equal exactly when all its rows are copies. Both are partial aggregates, so
-re-sends are combined before the shuffle and no id's rows are ever gathered in one place.
+Conflicts are found after one shuffle by ``session_id``: distinct rows are kept, and an id
+with more than one distinct row conflicts. Groups are one visit id's re-sends, so they stay
+tiny whatever the data size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.timeparse import local_timestamp
@@ -40,15 +40,18 @@ SESSION_TYPED_COLUMNS = (
 
 
 def session_row_states(raw_sessions: DataFrame) -> DataFrame:
-    """One row per ``session_id``: its (first) row's values and whether its rows conflict."""
-    row = F.struct(*[F.col(c) for c in SESSION_VALUE_COLUMNS])
-    grouped = raw_sessions.groupBy("session_id").agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    return grouped.select(
+    """Distinct visit rows, each with ``conflicting``: whether its id has other, differing rows.
+
+    Rows are hash-partitioned by ``session_id`` once; de-duplication and the per-id row count
+    then run inside those partitions without another shuffle, and all aggregates are hash
+    based (no sort of the whole feed before the shuffle).
+    """
+    distinct_rows = raw_sessions.repartition("session_id").dropDuplicates()
+    per_id = Window.partitionBy("session_id")
+    return distinct_rows.select(
         "session_id",
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
-        *[F.col(f"_lo.{c}").alias(c) for c in SESSION_VALUE_COLUMNS],
+        (F.count(F.lit(1)).over(per_id) > 1).alias("conflicting"),
+        *SESSION_VALUE_COLUMNS,
     )
 
 
@@ -71,25 +74,16 @@ def session_quarantine(raw_sessions: DataFrame) -> DataFrame:
     Reasons, in order: ``conflicting_rows`` (its id has differing rows; every distinct row of
     the id is listed), ``null_channel``, ``bad_datetime`` (a null time included).
     """
-    states = session_row_states(raw_sessions)
-    conflicting_ids = states.where("conflicting").select("session_id")
-    conflicting_rows = (
-        raw_sessions.join(conflicting_ids, "session_id", "left_semi")
-        .dropDuplicates()
-        .withColumn("reason", F.lit("conflicting_rows"))
-    )
     ts = local_timestamp(F.col("event_date"), F.col("event_time"))
-    single = states.where(~F.col("conflicting")).withColumn(
-        "reason",
-        F.when(F.col("channel_name").isNull(), F.lit("null_channel")).when(
-            ts.isNull(), F.lit("bad_datetime")
-        ),
+    reason = (
+        F.when(F.col("conflicting"), F.lit("conflicting_rows"))
+        .when(F.col("channel_name").isNull(), F.lit("null_channel"))
+        .when(ts.isNull(), F.lit("bad_datetime"))
     )
-    single_bad = single.where(F.col("reason").isNotNull()).select(
-        "session_id", *SESSION_VALUE_COLUMNS, "reason"
-    )
-    return conflicting_rows.select("session_id", *SESSION_VALUE_COLUMNS, "reason").unionByName(
-        single_bad
+    return (
+        session_row_states(raw_sessions)
+        .select("session_id", *SESSION_VALUE_COLUMNS, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
