@@ -209,3 +209,33 @@ def test_bad_bounds_are_rejected_before_reading(spark):
             journey_jobs.customer_journeys(spark, "/nonexistent", start, end)
         with pytest.raises(ValueError):
             run.attribution_run(spark, "/nonexistent", start, end)
+
+
+def test_run_with_failing_scorer_publishes_nothing(spark, small_dir):
+    from creditflow.sources.storage import VersionedTable, new_work_dir
+
+    def failing(journeys):
+        raise RuntimeError("made-up scorer outage for the test")
+
+    base = new_work_dir(spark, "test_failing_run")
+    with pytest.raises(run.ScoringFailed) as info:
+        run.run_attribution(
+            spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(shards=2, scorer=failing)
+        )
+    assert spark.read.parquet(info.value.rejects_path).where("error IS NOT NULL").count() > 0
+    assert not VersionedTable(spark, f"{base}/out/attribution_customer_journey").exists()
+
+
+def test_run_with_equal_share_scorer_matches_equal_share_credits(spark, small_dir):
+    from creditflow.sources.storage import new_work_dir
+
+    base = new_work_dir(spark, "test_scorer_run")
+    result = run.run_attribution(
+        spark, small_dir, f"{base}/state", f"{base}/out",
+        run.RunSettings(shards=2, scorer=batching.equal_share_scorer),
+    )
+    got = result.credits.toPandas()
+    want = duck(small_dir).execute(R.EQUAL_SHARE_CREDITS).df()
+    m = got.merge(want, on=["conv_id", "session_id"])
+    assert len(m) == len(got) == len(want)
+    assert (m["ihc_x"] - m["ihc_y"]).abs().max() < 1e-12
