@@ -153,13 +153,17 @@ def pair_journeys(
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     max_hot_users: int = DEFAULT_MAX_HOT_USERS,
     keep: tuple[str, ...] = (),
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Journey rows of ``orders`` x earlier ``sessions`` of the same user.
 
     ``keep`` names extra columns to carry along: ``touch_pos``/``user_id`` from visits and
-    ``journey_len``/``revenue`` from orders, when present.
+    ``journey_len``/``revenue`` from orders, when present. ``hot_source`` (any frame with a
+    ``user_id`` per visit, such as the raw visit feed) may replace ``sessions`` for counting
+    visits per user; it only decides how users are split, never which pairs are produced.
     """
-    hot = F.broadcast(hot_users(sessions, rows_per_split, max_hot_users))
+    counted = hot_source if hot_source is not None else sessions
+    hot = F.broadcast(hot_users(counted.select("user_id"), rows_per_split, max_hot_users))
     s_extra = [c for c in keep if c in sessions.columns and c not in ("user_id",)]
     o_extra = [c for c in keep if c in orders.columns and c not in ("user_id",)]
     s = (

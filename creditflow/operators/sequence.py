@@ -86,12 +86,19 @@ def per_journey(
     split_rows: int = DEFAULT_SPLIT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     length_col: str = "journey_len",
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``logic`` over ordinary journeys with a window scan and long ones chunked."""
+    """Run ``logic`` over ordinary journeys with a window scan and long ones chunked.
+
+    ``lengths`` (one row per order with ``journey_len``, ideally already materialised) lets
+    the check for long journeys read the small order side instead of the journey rows. The
+    long journeys, when there are any, are checkpointed before their chunked scans so that
+    each scan plans and runs over a short lineage.
+    """
     short = journeys.where(F.col(length_col) <= split_rows)
     long = journeys.where(F.col(length_col) > split_rows)
     result = logic(short, window_scan())
-    # The length filter reaches the order side of the pairing, so this probe is cheap.
-    if long.limit(1).count():
-        result = result.unionByName(logic(long, chunked_scan(chunk_rows)))
+    probe = lengths if lengths is not None else journeys
+    if probe.where(F.col(length_col) > split_rows).limit(1).count():
+        result = result.unionByName(logic(long.checkpoint(eager=True), chunked_scan(chunk_rows)))
     return result

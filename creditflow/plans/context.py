@@ -6,10 +6,28 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from creditflow.operators import cleaning, credits, journeys
 from creditflow.sources import feeds
 
 
+def materialize_pair(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkpoint two frames that share most of their lineage in one job, and split them again."""
+    a = F.struct(*[F.col(c) for c in first.columns])
+    b = F.struct(*[F.col(c) for c in second.columns])
+    a_type = first.select(a.alias("x")).schema["x"].dataType
+    b_type = second.select(b.alias("x")).schema["x"].dataType
+    both = first.select(F.lit(0).alias("_side"), a.alias("_a"), F.lit(None).cast(b_type).alias("_b")).unionByName(
+        second.select(F.lit(1).alias("_side"), F.lit(None).cast(a_type).alias("_a"), b.alias("_b"))
+    )
+    saved = both.checkpoint(eager=True)
+    return (
+        saved.where(F.col("_side") == 0).select("_a.*"),
+        saved.where(F.col("_side") == 1).select("_b.*"),
+    )
+
+
 class Inputs:
     """Typed, validated views of the five feeds in ``data_dir``.
 
@@ -57,15 +75,28 @@ class Inputs:
         """The credit table that the stored scorer replies produce."""
         return credits.credit_upsert(self.responses)
 
-    def positioned(self, start=None, end=None, holdout: bool = False):
-        """Visits with ``touch_pos`` and orders with ``journey_len`` (bounds and hold-out applied)."""
+    def positioned(self, start=None, end=None, holdout: bool = False, materialize: bool = False):
+        """Visits with ``touch_pos`` and orders with ``journey_len`` (bounds and hold-out applied).
+
+        With ``materialize`` both are written once to the shared checkpoint folder, so jobs
+        that read them several times (hot-user counts, long-journey checks, scoring) neither
+        recompute validation and positions nor plan over a long lineage.
+        """
         s = journeys.bound_sessions(self.sessions, start, end)
         o = journeys.bound_orders(self.orders, start, end)
         s, o = journeys.with_positions(s, o)
         if holdout:
             o = journeys.exclude_orders(o, self.training)
+        if materialize:
+            s, o = materialize_pair(s, o)
         return s, o
 
+    def scoring_input(self, start=None, end=None):
+        """Journeys to score with positions, and the per-order lengths (both materialised)."""
+        s, o = self.positioned(start, end, holdout=True, materialize=True)
+        pairs = journeys.pair_journeys(s, o, keep=("touch_pos", "journey_len", "user_id"))
+        return pairs, o
+
     def journeys(self, start=None, end=None, holdout=False, lookback_hours=None, positions=False, **opts):
         """Journey rows; with ``positions`` they carry ``touch_pos``, ``journey_len``, ``user_id``."""
         if positions:
@@ -77,4 +108,5 @@ class Inputs:
             if holdout:
                 o = journeys.exclude_orders(o, self.training)
             keep = ()
+        opts.setdefault("hot_source", self.raw_sessions)
         return journeys.pair_journeys(s, o, lookback_hours=lookback_hours, keep=keep, **opts)
