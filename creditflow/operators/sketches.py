@@ -63,18 +63,21 @@ def _misra_gries(counters: int):
 def heavy_users(sessions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Users holding at least ``min_share`` of all valid visits, with their share.
 
-    Each partition keeps a Misra-Gries summary of at most ``2 / min_share`` counters, which is
-    guaranteed to retain every user holding more than ``min_share / 2`` of that partition; a
-    user above ``min_share`` overall is above it in some partition, so the union of summaries
-    (bounded by partitions x counters) holds every heavy user. Candidates are then counted
-    exactly with a broadcast semi-join, so listed shares are exact.
+    Each partition keeps a Misra-Gries summary of ``k = 2 / min_share`` counters, which
+    under-counts any user by at most a ``1 / (k + 1)`` share of the partition. Summed over
+    partitions, a user above ``min_share`` overall keeps an estimate above ``min_share / 2``
+    of all visits, and at most ``k`` users can be that high, so the ``k`` largest summed
+    estimates hold every heavy user. That bounded candidate list is broadcast and its users
+    are counted exactly, so listed shares are exact.
     """
     counters = int(2 / min_share) + 1
+    summaries = sessions.select("user_id").mapInPandas(_misra_gries(counters), _CANDIDATE_SCHEMA)
     candidates = (
-        sessions.select("user_id")
-        .mapInPandas(_misra_gries(counters), _CANDIDATE_SCHEMA)
+        summaries.groupBy("user_id")
+        .agg(F.sum("_count").alias("_estimate"))
+        .orderBy(F.desc("_estimate"), "user_id")
+        .limit(counters)
         .select("user_id")
-        .distinct()
     )
     exact = sessions.join(F.broadcast(candidates), "user_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_visits")

@@ -239,3 +239,18 @@ def test_run_with_equal_share_scorer_matches_equal_share_credits(spark, small_di
     m = got.merge(want, on=["conv_id", "session_id"])
     assert len(m) == len(got) == len(want)
     assert (m["ihc_x"] - m["ihc_y"]).abs().max() < 1e-12
+
+
+def test_heavy_users_found_across_many_partitions(spark):
+    from creditflow.operators import sketches
+
+    # Made-up visitor ids: one id with a third of the rows, a few near the 1% line, a long tail.
+    rows = [("hot",)] * 3000
+    rows += [(f"mid{i}",) for i in range(4) for _ in range(120)]
+    rows += [(f"edge{i}",) for i in range(3) for _ in range(60)]
+    rows += [(f"tail{i}",) for i in range(5520)]
+    df = spark.createDataFrame(rows, "user_id string").repartition(16)
+    got = sketches.heavy_users(df, 0.01).toPandas().set_index("user_id")["est_share"]
+    total = len(rows)
+    assert set(got.index) == {"hot", "mid0", "mid1", "mid2", "mid3"}
+    assert abs(got["hot"] - 3000 / total) < 1e-12
