@@ -72,13 +72,18 @@ def test_streams_resume_and_match_batch_results_in_any_order(spark, small_dir):
         _split_feed(spark, small_dir, name, 3, feeds_dir)
     spark.read.parquet(f"{small_dir}/training_journeys.parquet").write.parquet(f"{feeds_dir}/training_journeys.parquet")
     root = new_work_dir(spark, "test_stream")
-    first = streaming.streaming_journeys(spark, feeds_dir, root)
-    again = streaming.streaming_journeys(spark, feeds_dir, root)
+    first = streaming.streaming_journeys(spark, feeds_dir, root, max_files_per_trigger=1)
+    again = streaming.streaming_journeys(spark, feeds_dir, root, max_files_per_trigger=1)
     assert first.count() == again.count()
     want = duck(small_dir).execute(R.CUSTOMER_JOURNEYS).df()
     assert again.count() == len(want)
-    assert_same(streaming.streaming_session_ingest(spark, feeds_dir), R.SESSIONS_TYPED, small_dir, ["session_id"])
-    assert_same(streaming.streaming_credit_ingest(spark, feeds_dir), R.CREDIT_UPSERT, small_dir, ["conv_id", "session_id"])
+    assert_same(streaming.streaming_session_ingest(spark, feeds_dir, max_files_per_trigger=1), R.SESSIONS_TYPED, small_dir, ["session_id"])
+    assert_same(streaming.streaming_credit_ingest(spark, feeds_dir, max_files_per_trigger=1), R.CREDIT_UPSERT, small_dir, ["conv_id", "session_id"])
     assert_same(
-        streaming.streaming_equal_share_report(spark, feeds_dir), R.CHANNEL_REPORT_EQUAL_SHARE, small_dir, ["channel_name", "date"]
+        streaming.streaming_equal_share_report(spark, feeds_dir, max_files_per_trigger=1), R.CHANNEL_REPORT_EQUAL_SHARE, small_dir,
+        ["channel_name", "date"], float_tol=1e-6,
+    )
+    assert_same(
+        streaming.streaming_channel_spend(spark, feeds_dir, max_files_per_trigger=1), R.STREAMING_CHANNEL_SPEND, small_dir,
+        ["channel_name", "date"], float_tol=1e-6,
     )
