@@ -92,19 +92,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revenue_reconciliation(inputs.orders, inputs.stored_credits)
 
 
-def export_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    """Write the report with KPIs as one sorted CSV file; return the exported rows."""
-    exported = R.with_kpis(report)
-    write_csv_report(exported, path, ["channel_name", "date"])
-    return exported
+def export_report(spark: SparkSession, report: DataFrame, root: str) -> str:
+    """Write the report with KPIs as one sorted CSV file (a new version under ``root``)."""
+    return write_csv_report(R.with_kpis(report), root, ["channel_name", "date"])
 
 
-def channel_report_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def channel_report_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the stored-credit channel report with CPO and ROAS as CSV; return its rows."""
     report = channel_report(spark, data_dir)
-    target = path or new_work_dir(spark, "channel_report_export") + "/channel_reporting.csv"
-    export_report(spark, report, target)
-    return read_report_csv(spark, target)
+    target = root or new_work_dir(spark, "channel_report_export") + "/channel_reporting.csv"
+    return read_report_csv(spark, export_report(spark, report, target))
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -100,14 +100,24 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self._version_path(version))
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version; readers switch only once it is complete."""
-        current = self.current_version() or 0
-        version = current + 1
+    def current_path(self) -> str:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"table {self.root} has no published version")
+        return self._version_path(version)
+
+    def next_version_path(self) -> tuple[int, str]:
+        """The number and folder of the next version; the folder does not exist yet."""
+        version = (self.current_version() or 0) + 1
         path = self._version_path(version)
         while path_exists(self.spark, path):
             version += 1
             path = self._version_path(version)
+        return version, path
+
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version; readers switch only once it is complete."""
+        version, path = self.next_version_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

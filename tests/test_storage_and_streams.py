@@ -44,8 +44,12 @@ def test_backfill_rerun_replaces_only_that_month(spark, sf_dir):
 
 
 def test_training_file_is_ordered_json_of_eight_fields(spark, sf_dir):
-    path = new_work_dir(spark, "test_training") + "/training_data.json"
-    training.training_set_export(spark, sf_dir, path)
+    root = new_work_dir(spark, "test_training") + "/training_data.json"
+    training.training_set_export(spark, sf_dir, root)
+    training.training_set_export(spark, sf_dir, root)
+    table = VersionedTable(spark, root)
+    assert table.current_version() == 2
+    path = table.current_path()
     parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     records = pd.concat([pd.read_json(os.path.join(path, p), lines=True, dtype=False) for p in parts])
     assert list(records.columns) == [
@@ -87,3 +91,16 @@ def test_streams_resume_and_match_batch_results_in_any_order(spark, small_dir):
         streaming.streaming_channel_spend(spark, feeds_dir, max_files_per_trigger=1), R.STREAMING_CHANNEL_SPEND, small_dir,
         ["channel_name", "date"], float_tol=1e-6,
     )
+
+
+def test_empty_report_exports_header_only(spark, small_dir):
+    from creditflow.operators import reporting
+    from creditflow.plans.report_jobs import export_report
+    from creditflow.sources.schemas import CHANNEL_REPORT
+
+    root = new_work_dir(spark, "test_export") + "/channel_reporting.csv"
+    path = export_report(spark, spark.createDataFrame([], CHANNEL_REPORT), root)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 1
+    assert open(os.path.join(path, files[0])).read().strip() == "channel_name,date,cost,ihc,ihc_revenue,cpo,roas"
+    assert reporting is not None
