@@ -187,6 +187,9 @@ def test_attribution_run_publishes_complete_results(spark, sf_dir):
     assert text.splitlines()[0] == "channel_name,date,cost,ihc,ihc_revenue,cpo,roas"
     assert "E" not in "".join(line.split(",", 1)[1] for line in text.splitlines()[1:] if "," in line)
     assert result.summary["credit_rows"] == len(credits)
+    counts = duck(sf_dir).execute(R.RUN_SUMMARY).df().iloc[0]
+    for name in ("journey_rows", "orders_with_journey", "sample_size", "held_out_orders", "rows_to_score"):
+        assert result.summary[name] == counts[name], name
 
 
 def test_attribution_run_resume_equals_uninterrupted(spark, sf_dir):
