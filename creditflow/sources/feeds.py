@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.sources.schemas import INPUT_SCHEMAS
+from creditflow.sources.schemas import INPUT_SCHEMAS, TRAINING_JOURNEYS
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -38,3 +38,15 @@ def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "scorer_responses")
+
+
+def read_training_file(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
+    """Read a training file written as JSON records, ids kept as text.
+
+    ``json_array`` reads a file holding one JSON array of records instead of JSON Lines. The
+    explicit schema keeps ids such as ``000000000252`` as text rather than numbers.
+    """
+    reader = spark.read.schema(TRAINING_JOURNEYS)
+    if json_array:
+        reader = reader.option("multiLine", True)
+    return reader.json(path)

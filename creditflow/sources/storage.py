@@ -91,6 +91,12 @@ class VersionedTable:
                 raise ValueError("an empty table needs a schema")
             self.publish(self.spark.createDataFrame([], self.schema))
 
+    def truncate(self) -> int:
+        """Publish an empty version with the table's schema (the table keeps existing)."""
+        if self.schema is None:
+            raise ValueError("an empty version needs a schema")
+        return self.publish(self.spark.createDataFrame([], self.schema))
+
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:

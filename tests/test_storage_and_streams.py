@@ -104,3 +104,34 @@ def test_empty_report_exports_header_only(spark, small_dir):
     assert len(files) == 1
     assert open(os.path.join(path, files[0])).read().strip() == "channel_name,date,cost,ihc,ihc_revenue,cpo,roas"
     assert reporting is not None
+
+
+def test_training_file_reads_ids_as_text_from_lines_and_arrays(spark):
+    import json
+
+    from creditflow.sources.feeds import read_training_file
+
+    folder = tempfile.mkdtemp(prefix="creditflow-training-")
+    # Made-up training records; the order id looks numeric on purpose.
+    record = {
+        "conversion_id": "000000000252", "session_id": "ses_1", "timestamp": "2024-10-01 10:00:00",
+        "channel_label": "Referral", "holder_engagement": 0, "closer_engagement": 1,
+        "conversion": 1, "impression_interaction": 0,
+    }
+    with open(os.path.join(folder, "lines.json"), "w") as f:
+        f.write(json.dumps(record) + "\n")
+    with open(os.path.join(folder, "array.json"), "w") as f:
+        json.dump([record, dict(record, session_id="ses_2")], f, indent=2)
+    lines = read_training_file(spark, os.path.join(folder, "lines.json")).collect()
+    array = read_training_file(spark, os.path.join(folder, "array.json"), json_array=True).collect()
+    assert [r.conversion_id for r in lines] == ["000000000252"]
+    assert [r.session_id for r in array] == ["ses_1", "ses_2"]
+
+
+def test_truncate_keeps_schema_and_empties_the_table(spark):
+    from creditflow.sources.schemas import CREDITS
+
+    table = VersionedTable(spark, new_work_dir(spark, "test_truncate"), CREDITS)
+    table.publish(spark.createDataFrame([("c1", "s1", 1.0)], CREDITS))
+    table.truncate()
+    assert table.read().count() == 0 and table.read().schema == CREDITS
