@@ -173,7 +173,7 @@ def test_attribution_run_publishes_complete_results(spark, sf_dir):
     from creditflow.sources.storage import new_work_dir
 
     base = new_work_dir(spark, "test_run")
-    result = run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(shards=3))
+    result = run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=4000))
     credits = result.credits.toPandas()
     want = duck(sf_dir).execute(R.JOURNEYS_TO_SCORE).df()
     assert len(credits) == len(want)
@@ -197,10 +197,10 @@ def test_attribution_run_resume_equals_uninterrupted(spark, sf_dir):
 
     base = new_work_dir(spark, "test_resume")
     with pytest.raises(run.RunInterrupted):
-        run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(shards=4, stop_after_shards=2))
-    resumed = run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(shards=4))
+        run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=5000, stop_after_shards=2))
+    resumed = run.run_attribution(spark, sf_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=5000))
     other = new_work_dir(spark, "test_whole")
-    whole = run.run_attribution(spark, sf_dir, f"{other}/state", f"{other}/out", run.RunSettings(shards=4))
+    whole = run.run_attribution(spark, sf_dir, f"{other}/state", f"{other}/out", run.RunSettings(rows_per_shard=5000))
     a = resumed.credits.toPandas().sort_values(["conv_id", "session_id"]).reset_index(drop=True)
     b = whole.credits.toPandas().sort_values(["conv_id", "session_id"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
@@ -223,7 +223,7 @@ def test_run_with_failing_scorer_publishes_nothing(spark, small_dir):
     base = new_work_dir(spark, "test_failing_run")
     with pytest.raises(run.ScoringFailed) as info:
         run.run_attribution(
-            spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(shards=2, scorer=failing)
+            spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=500, scorer=failing)
         )
     assert spark.read.parquet(info.value.rejects_path).where("error IS NOT NULL").count() > 0
     assert not VersionedTable(spark, f"{base}/out/attribution_customer_journey").exists()
@@ -235,7 +235,7 @@ def test_run_with_equal_share_scorer_matches_equal_share_credits(spark, small_di
     base = new_work_dir(spark, "test_scorer_run")
     result = run.run_attribution(
         spark, small_dir, f"{base}/state", f"{base}/out",
-        run.RunSettings(shards=2, scorer=batching.equal_share_scorer),
+        run.RunSettings(rows_per_shard=500, scorer=batching.equal_share_scorer),
     )
     got = result.credits.toPandas()
     want = duck(small_dir).execute(R.EQUAL_SHARE_CREDITS).df()
