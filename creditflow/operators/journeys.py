@@ -100,17 +100,16 @@ def hot_users(sessions: DataFrame, rows_per_split: int, max_hot_users: int) -> D
     )
 
 
-def with_positions(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``touch_pos`` to visits and ``journey_len`` to orders.
-
-    ``touch_pos`` ranks a visit among its user's visits by (time, visit id); ``journey_len``
-    counts the user's visits strictly before the order. Visits and orders of one user-hour
-    are ordered together (orders first at equal times, so equal-second visits are excluded);
-    per-hour visit counts are accumulated per user over a table of user-hours.
+def positioned_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visits and orders in one frame, each with its position ``_pos``.
+
+    ``_kind`` is 1 for a visit and 0 for an order. A visit's ``_pos`` ranks it among its
+    user's visits by (time, visit id); an order's counts the user's visits strictly before
+    it. Visits and orders of one user-hour are ordered together (orders first at equal
+    times, so equal-second visits are excluded); per-hour visit counts are accumulated per
+    user over a table of user-hours, so no group is larger than one user's hour.
     """
     hour_cols = [F.to_date("_ts").alias("_day"), F.hour("_ts").alias("_hour")]
-    s_cols = [c for c in sessions.columns if c not in ("session_datetime",)]
-    o_cols = [c for c in orders.columns if c not in ("conversion_datetime",)]
     visits = sessions.select(
         "*", F.col("session_datetime").alias("_ts"), F.lit(1).alias("_kind"),
         F.col("session_id").alias("_key"),
@@ -131,18 +130,20 @@ def with_positions(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, D
         Window.unboundedPreceding, -1
     )
     offsets = per_hour.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    placed = ranked.join(offsets, bucket, "inner").withColumn(
-        "_pos", (F.col("_off") + F.col("_in_hour")).cast("long")
+    return ranked.join(offsets, bucket, "inner").select(
+        *[c for c in both.columns if c not in ("_ts", "_key", "_day", "_hour")],
+        (F.col("_off") + F.col("_in_hour")).cast("long").alias("_pos"),
     )
+
+
+def with_positions(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``touch_pos`` to visits and ``journey_len`` to orders (see :func:`positioned_rows`)."""
+    placed = positioned_rows(sessions, orders)
     sessions_out = placed.where(F.col("_kind") == 1).select(
-        *s_cols, F.col("_ts").alias("session_datetime"), F.col("_pos").alias("touch_pos")
-    )
-    orders_out = placed.where(F.col("_kind") == 0).select(
-        *o_cols, F.col("_ts").alias("conversion_datetime"), F.col("_pos").alias("journey_len")
-    )
-    return sessions_out.select(*sessions.columns, "touch_pos"), orders_out.select(
-        *orders.columns, "journey_len"
+        *sessions.columns, F.col("_pos").alias("touch_pos")
     )
+    orders_out = placed.where(F.col("_kind") == 0).select(*orders.columns, F.col("_pos").alias("journey_len"))
+    return sessions_out, orders_out
 
 
 def pair_journeys(

@@ -91,6 +91,12 @@ class Inputs:
             s, o = materialize_pair(s, o)
         return s, o
 
+    def positioned_rows(self, start=None, end=None) -> DataFrame:
+        """Bounded valid visits and orders in one frame with positions (``_kind``, ``_pos``)."""
+        s = journeys.bound_sessions(self.sessions, start, end)
+        o = journeys.bound_orders(self.orders, start, end)
+        return journeys.positioned_rows(s, o)
+
     def scoring_input(self, start=None, end=None):
         """Journeys to score with positions, and the per-order lengths (both materialised)."""
         s, o = self.positioned(start, end, holdout=True, materialize=True)
