@@ -57,7 +57,11 @@ def session_row_states(raw_sessions: DataFrame) -> DataFrame:
 
 def sessions_typed(raw_sessions: DataFrame) -> DataFrame:
     """One typed row per valid visit; text kept exactly as given."""
-    states = session_row_states(raw_sessions)
+    return typed_from_states(session_row_states(raw_sessions))
+
+
+def typed_from_states(states: DataFrame) -> DataFrame:
+    """Valid visits from :func:`session_row_states`."""
     ts = local_timestamp(F.col("event_date"), F.col("event_time"))
     return (
         states.where(~F.col("conflicting") & F.col("channel_name").isNotNull())
@@ -74,16 +78,19 @@ def session_quarantine(raw_sessions: DataFrame) -> DataFrame:
     Reasons, in order: ``conflicting_rows`` (its id has differing rows; every distinct row of
     the id is listed), ``null_channel``, ``bad_datetime`` (a null time included).
     """
+    return quarantine_from_states(session_row_states(raw_sessions))
+
+
+def quarantine_from_states(states: DataFrame) -> DataFrame:
+    """Unusable visit rows, with their reason, from :func:`session_row_states`."""
     ts = local_timestamp(F.col("event_date"), F.col("event_time"))
     reason = (
         F.when(F.col("conflicting"), F.lit("conflicting_rows"))
         .when(F.col("channel_name").isNull(), F.lit("null_channel"))
         .when(ts.isNull(), F.lit("bad_datetime"))
     )
-    return (
-        session_row_states(raw_sessions)
-        .select("session_id", *SESSION_VALUE_COLUMNS, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return states.select("session_id", *SESSION_VALUE_COLUMNS, reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 

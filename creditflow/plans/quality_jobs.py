@@ -16,8 +16,10 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_root: str | None = N
     raw = Inputs(spark, data_dir).raw_sessions
     clean = VersionedTable(spark, f"{root}/sessions")
     held = VersionedTable(spark, f"{root}/session_quarantine")
-    clean.publish(cleaning.sessions_typed(raw))
-    held.publish(cleaning.session_quarantine(raw))
+    # Validate once (checkpointed to the shared folder), then split into the two tables.
+    states = cleaning.session_row_states(raw).checkpoint(eager=True)
+    clean.publish(cleaning.typed_from_states(states))
+    held.publish(cleaning.quarantine_from_states(states))
     return clean, held
 
 
