@@ -125,7 +125,9 @@ def positioned_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
     ranked = both.withColumn("_in_hour", F.sum("_kind").over(running))
     # Visits per user-hour (0 for hours holding only orders), accumulated over earlier hours.
-    per_hour = both.groupBy(*bucket).agg(F.sum("_kind").alias("_n"))
+    # Taken from the ranked rows, which are already partitioned by user-hour, so both uses
+    # share one shuffle of the visits and orders.
+    per_hour = ranked.groupBy(*bucket).agg(F.max("_in_hour").alias("_n"))
     before = Window.partitionBy("user_id").orderBy("_day", "_hour").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from creditflow.operators import cleaning, credits, journeys
 from creditflow.sources import feeds
+from creditflow.sources.storage import new_work_dir
 
 
 def materialize_pair(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checkpoint two frames that share most of their lineage in one job, and split them again."""
+    """Write two frames that share most of their lineage in one job, and read them back.
+
+    The rows go to a Parquet table in a fresh folder under the shared checkpoint folder, so
+    later reads are columnar, pruned and cheap, and the lineage is cut.
+    """
     a = F.struct(*[F.col(c) for c in first.columns])
     b = F.struct(*[F.col(c) for c in second.columns])
     a_type = first.select(a.alias("x")).schema["x"].dataType
@@ -21,7 +26,10 @@ def materialize_pair(first: DataFrame, second: DataFrame) -> tuple[DataFrame, Da
     both = first.select(F.lit(0).alias("_side"), a.alias("_a"), F.lit(None).cast(b_type).alias("_b")).unionByName(
         second.select(F.lit(1).alias("_side"), F.lit(None).cast(a_type).alias("_a"), b.alias("_b"))
     )
-    saved = both.checkpoint(eager=True)
+    spark = first.sparkSession
+    path = new_work_dir(spark, "materialized")
+    both.write.partitionBy("_side").parquet(path)
+    saved = spark.read.parquet(path)
     return (
         saved.where(F.col("_side") == 0).select("_a.*"),
         saved.where(F.col("_side") == 1).select("_b.*"),
@@ -106,7 +114,9 @@ class Inputs:
     def journeys(self, start=None, end=None, holdout=False, lookback_hours=None, positions=False, **opts):
         """Journey rows; with ``positions`` they carry ``touch_pos``, ``journey_len``, ``user_id``."""
         if positions:
-            s, o = self.positioned(start, end, holdout)
+            # Visits and orders come from one positioned frame; materialising it lets both
+            # sides of the pairing read it instead of recomputing validation and positions.
+            s, o = self.positioned(start, end, holdout, materialize=True)
             keep = ("touch_pos", "journey_len", "user_id")
         else:
             s = journeys.bound_sessions(self.sessions, start, end)
