@@ -16,23 +16,20 @@ from creditflow.sources.storage import new_work_dir
 def materialize_pair(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write two frames that share most of their lineage in one job, and read them back.
 
-    The rows go to a Parquet table in a fresh folder under the shared checkpoint folder, so
-    later reads are columnar, pruned and cheap, and the lineage is cut.
+    The rows go to one Parquet table (a fresh folder under the shared checkpoint folder), so
+    the common lineage runs once, later reads are columnar and pruned, and the lineage is cut.
+    Columns with the same name must have the same type in both frames.
     """
-    a = F.struct(*[F.col(c) for c in first.columns])
-    b = F.struct(*[F.col(c) for c in second.columns])
-    a_type = first.select(a.alias("x")).schema["x"].dataType
-    b_type = second.select(b.alias("x")).schema["x"].dataType
-    both = first.select(F.lit(0).alias("_side"), a.alias("_a"), F.lit(None).cast(b_type).alias("_b")).unionByName(
-        second.select(F.lit(1).alias("_side"), F.lit(None).cast(a_type).alias("_a"), b.alias("_b"))
+    both = first.withColumn("_side", F.lit(0)).unionByName(
+        second.withColumn("_side", F.lit(1)), allowMissingColumns=True
     )
     spark = first.sparkSession
     path = new_work_dir(spark, "materialized")
-    both.write.partitionBy("_side").parquet(path)
+    both.write.parquet(path)
     saved = spark.read.parquet(path)
     return (
-        saved.where(F.col("_side") == 0).select("_a.*"),
-        saved.where(F.col("_side") == 1).select("_b.*"),
+        saved.where(F.col("_side") == 0).select(*first.columns),
+        saved.where(F.col("_side") == 1).select(*second.columns),
     )
 
 
