@@ -257,3 +257,24 @@ def test_heavy_users_found_across_many_partitions(spark):
     total = len(rows)
     assert set(got.index) == {"hot", "mid0", "mid1", "mid2", "mid3"}
     assert abs(got["hot"] - 3000 / total) < 1e-12
+
+
+def test_run_report_export_and_counts_agree(spark, small_dir):
+    from creditflow.operators import reporting
+    from creditflow.plans.context import Inputs
+    from creditflow.plans.report_jobs import read_report_csv
+    from creditflow.sources.storage import new_work_dir
+
+    base = new_work_dir(spark, "test_run_outputs")
+    result = run.run_attribution(spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings())
+    inputs = Inputs(spark, small_dir)
+    rebuilt = reporting.channel_report(inputs.sessions, result.credits, inputs.orders, inputs.costs)
+    assert result.report.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(result.report).count() == 0
+    exported = read_report_csv(spark, result.export_path).toPandas()
+    assert len(exported) == result.summary["report_rows"] == result.report.count()
+    keys = list(zip(exported["channel_name"], exported["date"]))
+    assert keys == sorted(keys)
+    with_kpis = reporting.with_kpis(result.report).toPandas().sort_values(["channel_name", "date"]).reset_index(drop=True)
+    exported = exported.sort_values(["channel_name", "date"]).reset_index(drop=True)
+    assert ((with_kpis["cpo"] - exported["cpo"]).abs() < 1e-9).all()
+    assert ((with_kpis["roas"] - exported["roas"]).abs() < 1e-9).all()
