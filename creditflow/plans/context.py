@@ -42,6 +42,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._materialized: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
     @cached_property
     def raw_sessions(self) -> DataFrame:
@@ -87,6 +88,9 @@ class Inputs:
         that read them several times (hot-user counts, long-journey checks, scoring) neither
         recompute validation and positions nor plan over a long lineage.
         """
+        key = (start, end, holdout)
+        if materialize and key in self._materialized:
+            return self._materialized[key]
         s = journeys.bound_sessions(self.sessions, start, end)
         o = journeys.bound_orders(self.orders, start, end)
         s, o = journeys.with_positions(s, o)
@@ -94,6 +98,7 @@ class Inputs:
             o = journeys.exclude_orders(o, self.training)
         if materialize:
             s, o = materialize_pair(s, o)
+            self._materialized[key] = (s, o)
         return s, o
 
     def positioned_rows(self, start=None, end=None) -> DataFrame:

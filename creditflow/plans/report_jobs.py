@@ -18,8 +18,15 @@ def _stored(inputs: Inputs):
 
 
 def _equal_share(inputs: Inputs):
+    """Visits, equal-share credits, orders and costs for the report.
+
+    The materialised positioned visits are exactly the valid visits (no bounds), and the
+    orders to score hold every credited order, so the report reuses them instead of
+    validating the feeds a second time.
+    """
+    visits, orders = inputs.positioned(holdout=True, materialize=True)
     credits = scoring.equal_share_credits(scoring_journeys(inputs))
-    return inputs.sessions, credits, inputs.orders, inputs.costs
+    return visits, credits, orders, inputs.costs
 
 
 def attributed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,6 @@ def test_streams_resume_and_match_batch_results_in_any_order(spark, small_dir):
 
 
 def test_empty_report_exports_header_only(spark, small_dir):
-    from creditflow.operators import reporting
     from creditflow.plans.report_jobs import export_report
     from creditflow.sources.schemas import CHANNEL_REPORT
 
@@ -103,7 +102,6 @@ def test_empty_report_exports_header_only(spark, small_dir):
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     assert open(os.path.join(path, files[0])).read().strip() == "channel_name,date,cost,ihc,ihc_revenue,cpo,roas"
-    assert reporting is not None
 
 
 def test_training_file_reads_ids_as_text_from_lines_and_arrays(spark):
