@@ -12,7 +12,7 @@ from creditflow.plans import attribution_run as run
 from creditflow.plans import journey_jobs, scoring_jobs
 from creditflow.plans.context import Inputs
 from tests.conftest import duck
-from creditflow.plans import reference_sql as R
+from creditflow.plans import expected_sql as R
 
 
 def test_attribution_scoring_sums_to_one_and_is_non_negative(spark, sf_dir):

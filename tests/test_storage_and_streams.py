@@ -9,7 +9,7 @@ from creditflow.plans import backfill, credit_jobs, training
 from creditflow.plans.context import Inputs
 from creditflow.sources.storage import VersionedTable, new_work_dir
 from creditflow.streaming import jobs as streaming
-from creditflow.plans import reference_sql as R
+from creditflow.plans import expected_sql as R
 from tests.conftest import assert_same, duck
 
 
