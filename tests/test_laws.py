@@ -192,6 +192,28 @@ def test_attribution_run_publishes_complete_results(spark, sf_dir):
         assert result.summary[name] == counts[name], name
 
 
+def test_run_with_hot_users_split_matches_run_without(spark, small_dir):
+    from creditflow.sources.storage import new_work_dir
+
+    a_dir, b_dir = new_work_dir(spark, "test_split_a"), new_work_dir(spark, "test_split_b")
+    plain = run.run_attribution(spark, small_dir, f"{a_dir}/s", f"{a_dir}/o", run.RunSettings())
+    split = run.run_attribution(spark, small_dir, f"{b_dir}/s", f"{b_dir}/o", run.RunSettings(rows_per_split=20))
+    a = plain.credits.toPandas().sort_values(["conv_id", "session_id"]).reset_index(drop=True)
+    b = split.credits.toPandas().sort_values(["conv_id", "session_id"]).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a[["conv_id", "session_id"]] == b[["conv_id", "session_id"]]).all().all()
+    assert (a["ihc"] - b["ihc"]).abs().max() < 1e-12
+
+
+def test_lookback_with_hot_users_split_matches_sql(spark, sf_dir):
+    from creditflow.operators import journeys as J
+    from tests.conftest import assert_same
+
+    inputs = Inputs(spark, sf_dir)
+    rows = J.pair_journeys(inputs.sessions, inputs.orders, lookback_hours=720, rows_per_split=40, max_hot_users=20)
+    assert_same(rows, R.JOURNEYS_LOOKBACK, sf_dir, ["conversion_id", "session_id"])
+
+
 def test_attribution_run_resume_equals_uninterrupted(spark, sf_dir):
     from creditflow.sources.storage import new_work_dir
 
