@@ -300,3 +300,13 @@ def test_run_report_export_and_counts_agree(spark, small_dir):
     exported = exported.sort_values(["channel_name", "date"]).reset_index(drop=True)
     assert ((with_kpis["cpo"] - exported["cpo"]).abs() < 1e-9).all()
     assert ((with_kpis["roas"] - exported["roas"]).abs() < 1e-9).all()
+
+
+def test_bounded_run_scores_exactly_the_bounded_journeys(spark, small_dir):
+    credits = run.attribution_run_date_range(spark, small_dir).toPandas()
+    want = duck(small_dir).execute(R.JOURNEYS_TO_SCORE_DATE_RANGE).df()
+    got_keys = set(zip(credits["conv_id"], credits["session_id"]))
+    assert got_keys == set(zip(want["conversion_id"], want["session_id"]))
+    assert len(credits) == len(got_keys)
+    sums = credits.groupby("conv_id")["ihc"].sum()
+    assert ((sums - 1).abs() <= 1e-9).all() and (credits["ihc"] >= 0).all()
