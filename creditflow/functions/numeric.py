@@ -31,6 +31,6 @@ def ratio_or_zero(numerator: Column, denominator: Column, places: int = 2) -> Co
 
 def plain_decimal_text(col: Column) -> Column:
     """Plain decimal text of a double (no exponent), trailing zeros dropped."""
-    text = col.cast("decimal(38,12)").cast("string")
+    text = F.when(col.isNotNull(), F.format_string("%.12f", col))
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return trimmed

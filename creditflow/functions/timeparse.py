@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
-PADDED_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+PADDED_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def local_timestamp(date_col: Column, time_col: Column) -> Column:
@@ -33,5 +33,5 @@ def strict_datetime_ok(date_col: Column, time_col: Column) -> Column:
 
 
 def format_timestamp(ts_col: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` text of a timestamp, as the scoring service and training file use."""
-    return F.date_format(ts_col, "yyyy-MM-dd HH:mm:ss")
+    """``YYYY-MM-DD HH:MM:SS`` text of a timestamp, as the scoring service and training file use; the session's zone has no part in it."""
+    return F.substring(ts_col.cast("timestamp_ntz").cast("string"), 1, 19)
