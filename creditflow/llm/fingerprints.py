@@ -19,7 +19,9 @@ from creditflow.llm.license_scan import words_of
 #: Shares of all documents that hold a term of the lexicon, at least and at most.
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1
 #: A lexicon subset keeps one in 2 ** level terms; each level from 1 has this many subsets.
-LEVELS, SUBSETS = 7, 8
+LEVELS, SUBSETS = 7, 6
+#: The hash of no terms.
+NOTHING = 42
 STRETCH = 1000
 MOST_STRETCHES = 20_000
 
@@ -32,21 +34,20 @@ def lexicon(docs: DataFrame) -> DataFrame:
     return saved(held.where(F.col("held").between(LEAST_SHARE * total, MOST_SHARE * total)).select("term"), "lexicon")
 
 
-def with_prints(rows: DataFrame) -> DataFrame:
-    """Replace the sorted term ``codes`` by ``prints``: their hash, then one for each lexicon subset.
+def fingerprint(codes: Column) -> Column:
+    """The hash of sorted term codes, then one for each lexicon subset.
 
-    The subsets of a level keep half the terms of the level before. A subset that keeps no term
-    has no hash.
+    A term's code decides which subsets keep it: those whose mask meets none of its bits.
     """
-    hash_of = lambda kept: F.when(F.size(kept) > 0, F.xxhash64(kept))
-    rows = rows.withColumn("kept", F.array_repeat("codes", SUBSETS)).withColumn("prints", F.array(F.xxhash64("codes")))
-    for level in range(1, LEVELS + 1):
-        half = lambda codes, number: F.filter(
-            codes, lambda code: F.xxhash64(code, number).bitwiseAND(F.lit(1 << level)) == 0
-        )
-        rows = rows.withColumn("kept", F.transform("kept", half))
-        rows = rows.withColumn("prints", F.concat("prints", F.transform("kept", hash_of)))
-    return rows.drop("codes", "kept")
+    masks = F.array(*(F.lit(_mask(level, number)).cast("long") for level in range(1, LEVELS + 1) for number in range(SUBSETS)))
+    kept = lambda mask: F.xxhash64(F.filter(codes, lambda code: code.bitwiseAND(mask) == 0))
+    return F.concat(F.array(F.xxhash64(codes)), F.transform(masks, kept))
+
+
+def _mask(level: int, number: int) -> int:
+    """``level`` bits of the byte ``number``, as a signed 64-bit value."""
+    mask = ((1 << level) - 1) << (8 * number)
+    return mask - (1 << 64) if mask >> 63 else mask
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -59,8 +60,8 @@ def likeness(left: Column, right: Column) -> Column:
     def level_share(level: int) -> Column:
         first = 2 + (level - 1) * SUBSETS
         pairs = F.arrays_zip(F.slice(left, first, SUBSETS).alias("l"), F.slice(right, first, SUBSETS).alias("r"))
-        told = F.size(F.filter(pairs, lambda pair: pair["l"].isNotNull() | pair["r"].isNotNull()))
-        same = F.size(F.filter(pairs, lambda pair: pair["l"] == pair["r"]))
+        told = F.size(F.filter(pairs, lambda pair: (pair["l"] != NOTHING) | (pair["r"] != NOTHING)))
+        same = F.size(F.filter(pairs, lambda pair: (pair["l"] == pair["r"]) & (pair["l"] != NOTHING)))
         return F.when(told * 2 >= SUBSETS, same / told).otherwise(0.0)
 
     return F.when(left[0] == right[0], 1.0).otherwise(F.greatest(*map(level_share, range(1, LEVELS + 1))))
@@ -79,15 +80,15 @@ def fingerprint_versions(texts: DataFrame, terms: DataFrame, keys: list[str], ve
     coded = words.join(F.broadcast(terms.withColumn("code", F.xxhash64("term"))), "term", "left")
     codes = coded.groupBy(*keys, "version").agg(F.sort_array(F.collect_list("code")).alias("codes"), F.any_value("own").alias("own"))
     codes = codes.withColumn("codes", F.when(F.size("codes") > 0, F.col("codes")).otherwise(F.array("own")))
-    prints = with_prints(codes.drop("own")).select(*keys, F.struct("version", "prints").alias("one"))
+    prints = codes.select(*keys, F.struct("version", fingerprint(F.col("codes")).alias("prints")).alias("one"))
     return prints.groupBy(*keys).agg(F.sort_array(F.collect_list("one"))["prints"].alias("prints"))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """(stretch, place, doc_id, text, next_text): each text beside that of the next larger doc_id.
+    """(stretch, place, ahead, doc_id, text, next_text): each text beside that of the next larger doc_id.
 
     The last document is followed by the first. Documents are dealt into stretches of ids, and
-    the first text of each stretch is also sent to the stretch before it.
+    the first text of each stretch also ends the stretch before it, marked as ``ahead``.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     least, most, total = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
@@ -108,8 +109,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return (
         dealt.withColumn("next_text", F.lead("text").over(line))
         .withColumn("place", F.row_number().over(line))
-        .where("NOT ahead")
-        .select("stretch", "place", "doc_id", "text", "next_text")
+        .select("stretch", "place", "ahead", "doc_id", "text", "next_text")
     )
 
 
@@ -126,17 +126,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     near_next. Null texts count as empty.
     """
     rows = with_next_text(docs).withColumn("edited", edited(F.col("text"), F.col("next_text")))
-    facts = ["doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")]
-    keyed = rows.select("stretch", "place", "text", "edited", "next_text", F.struct(*facts).alias("facts"))
-    prints = fingerprint_versions(keyed, lexicon(docs), ["stretch", "place", "facts"], ["text", "edited", "next_text"])
-    own, changed, following = (F.col("prints")[k] for k in range(3))
-    text = lambda one: F.array_join(F.transform(one, lambda h: F.lower(F.hex(h))), "-", "")
+    facts = ["doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "ahead"]
+    keyed = rows.select("stretch", "place", "text", F.coalesce("edited", F.lit("")).alias("edited"), F.struct(*facts).alias("facts"))
+    prints = fingerprint_versions(keyed, lexicon(docs), ["stretch", "place", "facts"], ["text", "edited"])
+    line = Window.partitionBy("stretch").orderBy("place")
+    prints = prints.withColumn("following", F.lead(F.col("prints")[0]).over(line)).where("NOT facts.ahead")
+    own, changed = F.col("prints")[0], F.col("prints")[1]
+    text = lambda one: F.array_join(F.transform(one, lambda h: F.lower(F.hex(h))), "")
     return prints.select(
-        "facts.*",
+        "facts.doc_id",
+        "facts.n_chars",
+        "facts.edited_sha256",
         text(own).alias("fingerprint"),
         text(changed).alias("edited_fingerprint"),
         likeness(own, changed).alias("near_edited"),
-        likeness(own, following).alias("near_next"),
+        likeness(own, F.col("following")).alias("near_next"),
     )
 
 
