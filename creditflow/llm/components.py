@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Null ends and links of a node to itself are left out; no edges give no rows.
     """
-    edges = edges.select("src", "dst").where("src != dst").distinct()
+    edges = saved(edges.select("src", "dst").where("src != dst").distinct(), "components")
     before = None
     while True:
         edges = _small_star(_large_star(edges)).where("src != dst").distinct()

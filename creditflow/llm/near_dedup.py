@@ -108,15 +108,6 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _own_minima(own: pd.Series, leader: pd.Series) -> pd.Series:
-    """The minima, marked with their place, in which a signature differs from its leader's."""
-    own = np.frombuffer(b"".join(own), np.uint32).reshape(len(own), len(FACTORS))
-    differs = own != np.frombuffer(b"".join(leader), np.uint32).reshape(own.shape)
-    keys = mix(own + GOLDEN * np.arange(1, len(FACTORS) + 1, dtype=np.uint64)).view(np.int64)
-    return pd.Series([row[at] for row, at in zip(keys, differs, strict=True)])
-
-
 def _meet(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of ids that share a key, and who met which leader (key, id, leader) in large buckets."""
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
@@ -134,30 +125,25 @@ def _meet(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of class ids to compare; their number follows the number of members.
 
-    Two members of a large bucket can be more alike than either is to the leader in two ways:
-    they share something that the leader lacks, or both are shorter. So the members meet again,
-    over the minima in which they differ from their leader, and within each range of set sizes
-    that could be ``percent`` % alike.
+    Two members of a large bucket that are much shorter or longer than its leader can be alike
+    although neither is like the leader. They meet again, within each range of set sizes that
+    could be ``percent`` % alike.
     """
-    pairs, stars = _meet(classes.select("id", F.explode("bands").alias("key")))
-    marks = classes.select("id", "signature")
-    led = stars.where("id != leader").groupBy("id").agg(F.min("leader").alias("leader")).join(marks, "id")
-    led = led.join(marks.toDF("leader", "other"), "leader")
-    own = led.select("id", F.explode(_own_minima("signature", "other")).alias("key"))
     rank = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent))
-    sized = stars.join(classes.select("id", rank.alias("rank")), "id").select(
-        "id", F.explode(F.array(F.xxhash64("key", "rank"), F.xxhash64("key", F.col("rank") + 1))).alias("key")
-    )
-    again, _ = _meet(own.union(sized))
+    ranks = classes.select("id", rank.alias("rank"))
+    pairs, stars = _meet(classes.select("id", F.explode("bands").alias("key")))
+    apart = stars.join(ranks, "id").join(ranks.toDF("leader", "other"), "leader").where("rank != other")
+    ranges = F.array(F.xxhash64("key", "rank"), F.xxhash64("key", F.col("rank") + 1))
+    again, _ = _meet(apart.select("id", F.explode(ranges).alias("key")))
     both = pairs.union(again)
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (src, dst) of class ids whose full shingle sets are at least ``percent`` % alike."""
-    marks = classes.select("id", "signature")
-    pairs = _candidates(classes, percent)
-    pairs = pairs.join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
+    marks = classes.select("id", "n_shingles", "signature")
+    pairs = _candidates(classes, percent).join(marks.toDF("a", "m", "left"), "a").join(marks.toDF("b", "n", "right"), "b")
+    pairs = pairs.where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
     pairs = saved(pairs.where(_agreement("left", "right") >= SIFT).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = saved(
