@@ -2,45 +2,63 @@
 
 Each block of documents lists its distinct words. The lists meet by word, each word is encoded
 once, and the ids return to the blocks that asked, where they are put together in the order of
-the words. A word that every document holds is sent once per block, not once per place.
+the words. Only the word that begins a text is encoded in place. A word that every document holds is sent once per block, not once per place.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditflow.llm.blocks import in_blocks, pack, parts_for, read_documents, text_bytes, unpack
-from creditflow.llm.tokens import encoding, pieces, read_vocabulary, token_bytes
+from creditflow.llm.blocks import block_of, pack, parts_for, read_documents, text_bytes, unpack
+from creditflow.llm.tokens import assemble, encode_firsts, encode_words, pieces, read_vocabulary, token_sizes, token_text
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 BUCKET_BYTES = 64 << 20
 MESSAGES = "block int, bucket int, words binary"
 
 
-def _distinct(texts: list[str], buckets: int) -> list[list[str]]:
-    """The distinct words of some texts, sorted, by the bucket that encodes them."""
-    dealt: list[list[str]] = [[] for _ in range(buckets)]
-    for word in sorted(set(chain.from_iterable(map(pieces, texts)))):
-        dealt[xxhash.xxh3_64_intdigest(word) % buckets].append(word)
-    return dealt
+def _dealt(words: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of ``words`` by the bucket that encodes them, in the order of the words."""
+    hashes = (xxhash.xxh3_64_intdigest(word) for word in words.to_pylist())
+    bucket = np.fromiter(hashes, np.uint64, len(words)) % np.uint64(buckets)
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(bucket[order], kind="stable")]
+    cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1, append=buckets))
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        yield int(bucket[order[start]]), order[start:end]
+
+
+def _packed(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """The texts of each block in a batch as one compressed message."""
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=blocks))
+        parts = [batch.take(pa.array(order[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        messages = [pack(doc_id=part.column("doc_id").cast(pa.int64()), text=part.column("text")) for part in parts]
+        yield pa.record_batch([pa.array(block[order[cuts[:-1]]], pa.int32()), pa.array(messages, pa.binary())], names=["block", "texts"])
+
+
+def _texts(table: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(map(unpack, table.column("texts").to_pylist())).combine_chunks()
 
 
 def _ask(table: pa.Table, buckets: int) -> pa.Table:
-    dealt = _distinct(table.column("text").to_pylist(), buckets)
-    asked = [bucket for bucket, words in enumerate(dealt) if words]
+    words = pieces(_texts(table).column("text").chunk(0))[2]
+    asked = {bucket: pack(words=words.take(pa.array(places))) for bucket, places in _dealt(words, buckets)}
     return pa.table(
         {
             "block": pa.array([table.column("block")[0].as_py()] * len(asked), pa.int32()),
-            "bucket": pa.array(asked, pa.int32()),
-            "words": pa.array([pack(words=pa.array(dealt[bucket])) for bucket in asked], pa.binary()),
+            "bucket": pa.array(asked.keys(), pa.int32()),
+            "words": pa.array(asked.values(), pa.binary()),
         }
     )
 
@@ -49,23 +67,26 @@ def _encode(table: pa.Table, vocabulary: bytes) -> pa.Table:
     """Answer each block's list of words with their ids, in the same order."""
     asked = [unpack(message).column("words") for message in table.column("words").to_pylist()]
     words = pa.chunked_array(asked).dictionary_encode().unify_dictionaries()
-    encode = encoding(vocabulary).encode_ordinary
-    ids = pa.array(map(encode, words.chunk(0).dictionary.to_pylist()), pa.list_(pa.int32()))
+    ids, lengths = encode_words(words.chunk(0).dictionary, vocabulary)
+    ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(ids))
     answers = [pack(ids=ids.take(chunk.indices)) for chunk in words.chunks]
     return table.set_column(table.column_names.index("words"), "words", pa.array(answers, pa.binary()))
 
 
-def _assemble(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
-    texts = table.column("text").to_pylist()
-    dealt, known = _distinct(texts, buckets), {}
-    for bucket, message in zip(*(answers.column(name).to_pylist() for name in ("bucket", "words")), strict=True):
-        ids = unpack(message).column("ids")
-        flat, ends = ids.flatten().to_numpy().tobytes(), ids.offsets.to_numpy() * 4
-        known.update(zip(dealt[bucket], (flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)), strict=True))
-    encoded = [b"".join(map(known.__getitem__, pieces(text))) for text in texts]
-    offsets = np.cumsum([0, *map(len, encoded)]) // 4
-    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-    return pa.table({"doc_id": table.column("doc_id").cast(pa.int64()), "ids": ids})
+def _assemble(table: pa.Table, answers: pa.Table, buckets: int, vocabulary: bytes) -> pa.Table:
+    texts = _texts(table)
+    starts, codes, words, firsts = pieces(texts.column("text").chunk(0))
+    order = np.concatenate([np.empty(0, np.int64), *(places for _, places in _dealt(words, buckets))]).astype(np.int64)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    messages = answers.sort_by("bucket").column("words").to_pylist() if answers.num_rows else []
+    known = [unpack(message).column("ids") for message in messages]
+    own, counts = encode_firsts(firsts, vocabulary)
+    ids = np.concatenate([*(part.flatten().to_numpy() for part in known), own])
+    lengths = np.concatenate([*(part.value_lengths().to_numpy() for part in known), counts])
+    bounds, flat = assemble(starts, np.r_[place, len(place) + np.arange(len(firsts))][codes], ids, lengths)
+    ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
+    return pa.table({"doc_id": texts.column("doc_id"), "ids": ids})
 
 
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -75,11 +96,14 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """
     total = text_bytes(docs)
     buckets = parts_for(total, BUCKET_BYTES)
-    block = in_blocks(docs, parts_for(total, BLOCK_BYTES)).groupBy("block")
+    blocks = parts_for(total, BLOCK_BYTES)
+    named = docs.select(block_of("doc_id", blocks).alias("block"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    packed = named.mapInArrow(lambda batches: _packed(batches, blocks), "block int, texts binary")
+    block = packed.repartition(blocks, "block").groupBy("block")
     asked = block.applyInArrow(lambda table: _ask(table, buckets), MESSAGES)
     answered = asked.groupBy("bucket").applyInArrow(lambda table: _encode(table, vocabulary), MESSAGES)
     return block.cogroup(answered.groupBy("block")).applyInArrow(
-        lambda texts, answers: _assemble(texts, answers, buckets), "doc_id long, ids array<int>"
+        lambda texts, answers: _assemble(texts, answers, buckets, vocabulary), "doc_id long, ids array<int>"
     )
 
 
@@ -89,12 +113,21 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     The table of token bytes has a fixed size, so every task looks ids up in a copy of it.
     """
 
-    @F.pandas_udf(T.BinaryType())
-    def bytes_of(ids: pd.Series) -> pd.Series:
-        table = token_bytes(vocabulary)
-        return pd.Series([None if row is None else b"".join(map(table.__getitem__, row.tolist())) for row in ids], dtype=object)
-
-    return encoded.withColumn("decoded", bytes_of("ids"))
+    schema = T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                ids = batch.column("ids")
+                starts = np.r_[0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))]
+                tokens = ids.flatten().to_numpy(zero_copy_only=False)
+                bounds, text = assemble(starts, tokens, token_text(vocabulary), token_sizes(vocabulary))
+                buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)]
+                texts = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+                yield pa.record_batch([*batch.columns, pc.if_else(ids.is_valid(), texts, None)], names=schema.names)
+
+    return encoded.mapInArrow(look_up, schema)
 
 
 def round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,16 +11,18 @@ their rounds, the documents fill every window but the last.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm.blocks import BLOCK_BYTES, block_of, parts_for, read_documents, running_total, saved, text_bytes
-from creditflow.llm.tokens import piece_encoder, read_vocabulary
+from creditflow.llm.blocks import BLOCK_BYTES, block_of, parts_for, read_documents, running_total, saved, slices, text_bytes
+from creditflow.llm.tokens import read_vocabulary, token_counts, token_ids
 
 WINDOW_TOKENS = 1024
+SLICE_BYTES = 14 << 20
 END_ID = 0
 STRETCHES = 4096
 PIECES = (
@@ -51,21 +53,26 @@ def places(counted: DataFrame, shares: dict[str, float] | None, window: int) ->
     return running_total(queued, [], "stretch", order, "doc_tokens", "place").select("block", *ids, "place")
 
 
+def _ids(table: pa.Table, vocabulary: bytes) -> Iterator[np.ndarray]:
+    for batch in slices(table.select(["text"]).to_batches(), rows=100_000, size=SLICE_BYTES):
+        bounds, ids = token_ids(batch.column("text"), vocabulary)
+        yield from (ids[start:end] for start, end in zip(bounds[:-1], bounds[1:], strict=True))
+
+
 def _count(table: pa.Table, vocabulary: bytes) -> pa.Table:
-    encoder = piece_encoder(vocabulary)
-    counts = [len(encoder.ids(text)) + 1 for text in table.column("text").to_pylist()]
+    parts = slices(table.select(["text"]).to_batches(), rows=100_000, size=SLICE_BYTES)
+    counts = np.concatenate([token_counts(part.column("text"), vocabulary) for part in parts]) + 1
     return table.drop_columns(["text"]).append_column("doc_tokens", pa.array(counts, pa.int64()))
 
 
 def _cut(table: pa.Table, placed: pa.Table, vocabulary: bytes, window: int) -> pa.Table:
     """The pieces of each document of a block, at the window borders that fall into it."""
-    encoder, rows = piece_encoder(vocabulary), []
-    texts, doc_ids = table.column("text").to_pylist(), table.column("doc_id").to_pylist()
+    rows = []
     free: dict[tuple, list[int]] = {}
     for doc_id, tokens, place in zip(*(placed.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "place")), strict=True):
         free.setdefault((doc_id, tokens), []).append(place)
-    for doc_id, text in zip(doc_ids, texts, strict=True):
-        ids = np.append(encoder.ids(text), END_ID).astype("<u4")
+    for doc_id, ids in zip(table.column("doc_id").to_pylist(), _ids(table, vocabulary), strict=True):
+        ids = np.append(ids, END_ID).astype("<u4")
         place, at = free[doc_id, len(ids)].pop(), 0
         while at < len(ids):
             sequence, offset = divmod(place + at, window)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 #: The pattern that splits a text into pre-tokens before the vocabulary's merges apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED = 400_000
-_LOOSE_SPACE = re.compile(r" (?=\s|$)")
-_WORD_SPACE = re.compile(r"(?= \S)")
+STEP = 1 << 17
+#: A space that begins no word: white space or nothing follows it.
+_LOOSE_SPACE = r" ([\t-\r\x{85}\pZ]|$)"
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -35,39 +36,84 @@ def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
 
 
 @lru_cache(maxsize=2)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(vocabulary), special_tokens={})
-
-
-def pieces(text: str) -> list[str]:
-    """``text`` cut before every space that begins a word.
-
-    No pre-token reaches across such a place, so the pieces can be encoded one by one.
-    """
-    if _LOOSE_SPACE.search(text):
-        return _WORD_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+def token_sizes(vocabulary: bytes) -> np.ndarray:
+    return np.array([len(token_bytes(vocabulary)[rank]) for rank in range(len(ranks(vocabulary)))])
 
 
-class PieceEncoder(dict):
-    """Token ids of pieces as little-endian 16-bit bytes, each encoded once while remembered."""
+@lru_cache(maxsize=2)
+def token_text(vocabulary: bytes) -> np.ndarray:
+    """The bytes of all tokens, end to end."""
+    table = token_bytes(vocabulary)
+    return np.frombuffer(b"".join(table[rank] for rank in range(len(table))), np.uint8)
 
-    def __init__(self, vocabulary: bytes):
-        super().__init__()
-        self.encode = encoding(vocabulary).encode_ordinary
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids = np.array(self.encode(piece), "<u2").tobytes()
-        return ids
+@lru_cache(maxsize=2)
+def encoding(vocabulary: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(vocabulary), special_tokens={})
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces(text))), "<u2")
 
+def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """Texts cut before every space: where each text's pieces start, their codes, and the coded pieces.
 
-@lru_cache(maxsize=1)
-def piece_encoder(vocabulary: bytes) -> PieceEncoder:
-    """This process's encoder, kept from one block to the next."""
-    return PieceEncoder(vocabulary)
+    No pre-token reaches across a space that begins a word, so pieces can be encoded one by one.
+    The first codes stand for words that follow a space, given without it; the others for the
+    piece that begins each text. A text with other spaces is one piece.
+    """
+    texts = texts.fill_null("")
+    loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+    lists = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+    starts = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))].astype(np.int64)
+    flat = lists.flatten()
+    firsts = pc.if_else(loose, texts, flat.take(pa.array(starts[:-1])))
+    follows = np.ones(len(flat), bool)
+    follows[starts[:-1]] = False
+    words = flat.filter(pa.array(follows)).dictionary_encode()
+    codes = np.empty(len(flat), np.int32)
+    codes[follows] = words.indices.to_numpy(zero_copy_only=False)
+    codes[starts[:-1]] = len(words.dictionary) + np.arange(len(firsts))
+    return starts, codes, words.dictionary, firsts
+
+
+def encode_words(words: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words that follow a space, end to end, and how many each word has.
+
+    They are encoded as one text and told apart by the bytes that their tokens stand for.
+    """
+    if not len(words):
+        return np.empty(0, np.int32), np.empty(0, np.int64)
+    ids = np.array(encoding(vocabulary).encode_ordinary(" " + " ".join(words.to_pylist())), np.int32)
+    ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    last = np.searchsorted(np.cumsum(token_sizes(vocabulary)[ids]), ends) + 1
+    return ids, np.diff(last, prepend=0)
+
+
+def encode_firsts(firsts: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of pieces that begin a text, as ``encode_words`` returns them."""
+    ids = [np.array(encoding(vocabulary).encode_ordinary(piece), np.int32) for piece in firsts.to_pylist()]
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(own) for own in ids], np.int64)
+
+
+def assemble(starts: np.ndarray, codes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and where each text's begin and the last one's end."""
+    before = np.r_[0, np.cumsum(lengths[codes])]
+    shift = (np.cumsum(lengths) - lengths)[codes] - before[:-1]
+    flat = np.empty(before[-1], ids.dtype)
+    for at in range(0, len(codes), STEP):
+        first, last = before[at], before[min(at + STEP, len(codes))]
+        flat[first:last] = ids[np.repeat(shift[at : at + STEP], lengths[codes[at : at + STEP]]) + np.arange(first, last)]
+    return before[starts], flat
+
+
+def token_counts(texts: pa.Array, vocabulary: bytes) -> np.ndarray:
+    """How many ids each text has."""
+    starts, codes, words, firsts = pieces(texts)
+    lengths = np.concatenate([encode_words(words, vocabulary)[1], encode_firsts(firsts, vocabulary)[1]])
+    before = np.r_[0, np.cumsum(lengths[codes])]
+    return np.diff(before[starts])
+
+
+def token_ids(texts: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """As ``assemble``, for texts whose distinct words are encoded once; null texts have no ids."""
+    starts, codes, words, firsts = pieces(texts)
+    parts = encode_words(words, vocabulary), encode_firsts(firsts, vocabulary)
+    return assemble(starts, codes, *map(np.concatenate, zip(*parts, strict=True)))
