@@ -125,16 +125,16 @@ def _meet(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of class ids to compare; their number follows the number of members.
 
-    Two members of a large bucket that are much shorter or longer than its leader can be alike
-    although neither is like the leader. They meet again, within each range of set sizes that
+    Two members of a large bucket can be alike although neither is like its leader, most often
+    where both are shorter. So the members meet again, within each range of set sizes that
     could be ``percent`` % alike.
     """
     rank = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent))
     ranks = classes.select("id", rank.alias("rank"))
     pairs, stars = _meet(classes.select("id", F.explode("bands").alias("key")))
-    apart = stars.join(ranks, "id").join(ranks.toDF("leader", "other"), "leader").where("rank != other")
+    sized = stars.join(ranks, "id")
     ranges = F.array(F.xxhash64("key", "rank"), F.xxhash64("key", F.col("rank") + 1))
-    again, _ = _meet(apart.select("id", F.explode(ranges).alias("key")))
+    again, _ = _meet(sized.select("id", F.explode(ranges).alias("key")))
     both = pairs.union(again)
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
