@@ -4,9 +4,9 @@ Each text becomes the set of its five-word shingles. Texts with equal sets form
 one text speaks for each class. Universal hash minima of the sets are cut into bands; texts
 that share a band meet in a bucket. Small buckets pair all members. In a large bucket every
 member is paired with the member that large buckets agree on most, the text that the others
-were copied from, so pairs grow in proportion to
-members. Signatures sift the pairs, full sets confirm them, and star steps join the links into
-components.
+were copied from, so pairs grow in proportion to members. Signatures sift the pairs, full sets
+confirm them, and star steps join the links into components. Members of large buckets that are
+still apart then meet once more by finer keys.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,46 +117,71 @@ def _own_minima(own: pd.Series, leader: pd.Series) -> pd.Series:
     return pd.Series([row[at] for row, at in zip(keys, differs, strict=True)])
 
 
-def _meet(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of ids that share a key, and who met which leader (key, id, leader) in large buckets."""
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = saved(keys.join(sizes, "key"), "buckets")
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id")
-    pairs = small.alias("l").join(small.alias("r"), "key").where("l.id < r.id").select("l.id", "r.id")
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (key, id, component) whose key more than one component has, with their number of members."""
+    sizes = keys.groupBy("key").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return saved(keys.join(sizes.where("low < high").select("key", "size"), "key"), "buckets")
+
+
+def _meet(members: DataFrame, lead: Column) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of ids that share a key, and who met which leader (key, id, leader) in large buckets.
+
+    The member of a large bucket with the greatest ``lead`` is its leader; ``lead`` may use the
+    column ``common``, how many members the large buckets of an id have in all.
+    """
+    small = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component")
+    pairs = small.alias("l").join(small.alias("r"), "key").where("l.id < r.id AND l.component != r.component")
     large = members.where(F.col("size") > SMALL_BUCKET)
     large = large.join(large.groupBy("id").agg(F.sum("size").alias("common")), "id")
-    leaders = large.groupBy("key").agg(F.max_by("id", F.struct("common", -F.col("id"))).alias("leader"))
-    stars = large.join(leaders, "key").select("key", "id", "leader")
-    met = stars.where("id != leader").select("leader", "id").distinct()
-    return pairs.union(met).toDF("a", "b"), stars
+    leaders = large.groupBy("key").agg(F.max_by(F.struct("id", "component"), lead).alias("first"))
+    stars = large.join(leaders, "key").select("key", "id", "component", F.col("first.id").alias("leader"), "first")
+    met = stars.where("component != first.component").select("leader", "id")
+    return _ordered(pairs.select("l.id", "r.id").union(met)), stars.select("key", "id", "leader")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with the smaller id first."""
+    pairs = pairs.toDF("a", "b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
 
+def _strays(stars: DataFrame) -> DataFrame:
+    """Pairs of a large bucket's members with one member of each other component, where it has few components."""
+    heads = stars.groupBy("key", "component").agg(F.min("id").alias("head"))
+    few = heads.groupBy("key").agg(F.count("*").alias("components")).where(F.col("components").between(2, SMALL_BUCKET))
+    heads = heads.join(few, "key").select("key", F.col("component").alias("other"), "head")
+    return _ordered(stars.join(heads, "key").where("component != other").select("id", "head"))
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of class ids to compare; their number follows the number of members.
 
-    Two members of a large bucket can be more alike than either is to the leader in two ways:
-    they share something that the leader lacks, or both are shorter. So the members meet again,
-    over the minima in which they differ from their leader, and within each range of set sizes
-    that could be ``percent`` % alike.
+def _regrouped(classes: DataFrame, stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of large buckets that their leaders have not brought together.
+
+    Two members can be more alike than either is to the leader in two ways: they share something
+    that the leader lacks, or both are shorter. So the members meet again, over the minima in
+    which they differ from their leader, and within each range of set sizes that could be
+    ``percent`` % alike. Large buckets draw their leaders by lot here, so that a member meets many
+    others. Members already in one component need not meet.
     """
-    pairs, stars = _meet(classes.select("id", F.explode("bands").alias("key")))
-    marks = classes.select("id", "signature")
-    led = stars.where("id != leader").groupBy("id").agg(F.min("leader").alias("leader")).join(marks, "id")
-    led = led.join(marks.toDF("leader", "other"), "leader")
-    own = led.select("id", F.explode(_own_minima("signature", "other")).alias("key"))
+    named = classes.join(components, F.col("id") == F.col("node"), "left")
+    named = named.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
+    stars = saved(stars.join(named.drop("signature"), "id"), "stars")
+    led = stars.where("id != leader").groupBy("id", "component").agg(F.min("leader").alias("leader"))
+    led = led.join(named.select("id", "signature"), "id")
+    led = led.join(named.select(F.col("id").alias("leader"), F.col("signature").alias("other")), "leader")
+    own = led.select(F.explode(_own_minima("signature", "other")).alias("key"), "id", "component")
+    mixed = stars.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    stars = stars.join(mixed, "key", "left_semi")
     rank = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent))
-    sized = stars.join(classes.select("id", rank.alias("rank")), "id").select(
-        "id", F.explode(F.array(F.xxhash64("key", "rank"), F.xxhash64("key", F.col("rank") + 1))).alias("key")
-    )
-    again, _ = _meet(own.union(sized))
-    both = pairs.union(again)
-    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ranks = F.explode(F.array(F.xxhash64("key", rank), F.xxhash64("key", rank + 1)))
+    sized = stars.select(ranks.alias("key"), "id", "component")
+    return _meet(_shared(own.union(sized)), F.xxhash64("key", "id"))[0].union(_strays(stars)).distinct()
 
 
-def links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (src, dst) of class ids whose full shingle sets are at least ``percent`` % alike."""
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of class ids, as (src, dst), whose full shingle sets are at least ``percent`` % alike."""
     marks = classes.select("id", "signature")
-    pairs = _candidates(classes, percent)
     pairs = pairs.join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
     pairs = saved(pairs.where(_agreement("left", "right") >= SIFT).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -172,6 +197,19 @@ def links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= F.col("all") * percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(node, component) for every class that is linked with another one.
+
+    The first links join most members of a large bucket to its leader; a second look is then
+    needed only where a bucket still holds several components.
+    """
+    keys = classes.select(F.explode("bands").alias("key"), "id", F.col("id").alias("component"))
+    pairs, stars = _meet(_shared(keys), F.struct("common", -F.col("id")))
+    first = connected_components(_links(docs, classes, pairs, percent))
+    more = _links(docs, classes, _regrouped(classes, stars, first, percent), percent)
+    return connected_components(first.toDF("src", "dst").union(more))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id), kept.
 
@@ -186,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands")),
         "classes",
     )
-    groups = connected_components(links(docs, classes, percent))
+    groups = linked_classes(docs, classes, percent)
     classes = classes.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left")
     classes = classes.select("digest", F.coalesce("component", "id").alias("class"))
     named = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
