@@ -12,13 +12,13 @@ still apart then meet once more by finer keys.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,19 +125,26 @@ def _shared(keys: DataFrame) -> DataFrame:
     return saved(keys.join(sizes.where("low < high").select("key", "size"), "key"), "buckets")
 
 
-def _meet(members: DataFrame, lead: Column) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of ids that share a key, and who met which leader (key, id, leader) in large buckets.
+def _agreed_leaders(large: DataFrame) -> DataFrame:
+    """For each bucket the member that shares large buckets with most others."""
+    common = large.groupBy("id").agg(F.sum("size").alias("common"))
+    best = F.max_by(F.struct("id", "component"), F.struct("common", -F.col("id")))
+    return large.join(common, "id").groupBy("key").agg(best.alias("first"))
 
-    The member of a large bucket with the greatest ``lead`` is its leader; ``lead`` may use the
-    column ``common``, how many members the large buckets of an id have in all.
-    """
+
+def _drawn_leaders(large: DataFrame) -> DataFrame:
+    """For each bucket a member drawn by lot, so that an id with many buckets meets many others."""
+    return large.groupBy("key").agg(F.max_by(F.struct("id", "component"), F.xxhash64("key", "id")).alias("first"))
+
+
+def _meet(members: DataFrame, leaders: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of ids that share a key, and who met which leader (key, id, leader) in large buckets."""
     small = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component")
     pairs = small.alias("l").join(small.alias("r"), "key").where("l.id < r.id AND l.component != r.component")
     large = members.where(F.col("size") > SMALL_BUCKET)
-    large = large.join(large.groupBy("id").agg(F.sum("size").alias("common")), "id")
-    leaders = large.groupBy("key").agg(F.max_by(F.struct("id", "component"), lead).alias("first"))
-    stars = large.join(leaders, "key").select("key", "id", "component", F.col("first.id").alias("leader"), "first")
-    met = stars.where("component != first.component").select("leader", "id")
+    first = [F.col("first.id").alias("leader"), F.col("first.component").alias("led")]
+    stars = saved(large.join(leaders(large), "key").select("key", "id", "component", *first), "stars")
+    met = stars.where("component != led").select("leader", "id")
     return _ordered(pairs.select("l.id", "r.id").union(met)), stars.select("key", "id", "leader")
 
 
@@ -161,8 +168,7 @@ def _regrouped(classes: DataFrame, stars: DataFrame, components: DataFrame, perc
     Two members can be more alike than either is to the leader in two ways: they share something
     that the leader lacks, or both are shorter. So the members meet again, over the minima in
     which they differ from their leader, and within each range of set sizes that could be
-    ``percent`` % alike. Large buckets draw their leaders by lot here, so that a member meets many
-    others. Members already in one component need not meet.
+    ``percent`` % alike. Members already in one component need not meet.
     """
     named = classes.join(components, F.col("id") == F.col("node"), "left")
     named = named.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
@@ -176,7 +182,7 @@ def _regrouped(classes: DataFrame, stars: DataFrame, components: DataFrame, perc
     rank = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent))
     ranks = F.explode(F.array(F.xxhash64("key", rank), F.xxhash64("key", rank + 1)))
     sized = stars.select(ranks.alias("key"), "id", "component")
-    return _meet(_shared(own.union(sized)), F.xxhash64("key", "id"))[0].union(_strays(stars)).distinct()
+    return _meet(_shared(own.union(sized)), _drawn_leaders)[0].union(_strays(stars)).distinct()
 
 
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -204,7 +210,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFra
     needed only where a bucket still holds several components.
     """
     keys = classes.select(F.explode("bands").alias("key"), "id", F.col("id").alias("component"))
-    pairs, stars = _meet(_shared(keys), F.struct("common", -F.col("id")))
+    pairs, stars = _meet(_shared(keys), _agreed_leaders)
     first = connected_components(_links(docs, classes, pairs, percent))
     more = _links(docs, classes, _regrouped(classes, stars, first, percent), percent)
     return connected_components(first.toDF("src", "dst").union(more))
