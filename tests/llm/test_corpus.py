@@ -54,6 +54,28 @@ def test_near_dedup_links_equal_and_similar_texts(docs, texts):
     assert sum(r["kept"] for r in rows.values()) == len(texts) - 2
 
 
+def test_near_dedup_finds_groups_within_a_large_family_of_variants(spark):
+    """Every text is an edited copy of an earlier one, so many share buckets but only some are alike enough."""
+    rng = random.Random(3)
+    family = [[f"w{rng.randrange(10**6)}" for _ in range(70)]]
+    for _ in range(150):
+        copy = list(rng.choice(family))
+        for _ in range(rng.choice((1, 1, 2, 3))):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(10**6)}"
+        family.append(copy)
+    sets = [{tuple(words[at : at + 5]) for at in range(66)} for words in family]
+    group = list(range(len(sets)))
+    for k, own in enumerate(sets):
+        for other in range(k):
+            if group[k] != group[other] and 100 * len(own & sets[other]) >= 85 * len(own | sets[other]):
+                low, high = sorted((group[k], group[other]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(family)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert len(set(group)) > 12
+    assert found == dict(enumerate(group))
+
+
 def test_bpe_round_trip(docs, texts):
     vocabulary = read_vocabulary()
     rows = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()}
