@@ -134,8 +134,9 @@ def test_custom_scorer_equal_share_and_rejects(spark, sf_dir):
         return batching.equal_share_scorer(journeys)
 
     good, rejects = run.run_custom_scorer(spark, sf_dir, failing)
-    assert rejects.count() > 0
-    assert good.count() < len(want)
+    credited = {r["conv_id"] for r in good.select("conv_id").distinct().collect()}
+    rejected = [r["conversion_id"] for r in rejects.collect()]
+    assert rejected and sorted([*credited, *rejected]) == sorted(want["conv_id"].unique())
     with pytest.raises(RuntimeError):
         scoring_jobs.custom_scorer_run(spark, sf_dir, failing)
 
