@@ -137,7 +137,7 @@ def test_custom_scorer_equal_share_and_rejects(spark, sf_dir):
     credited = {r["conv_id"] for r in good.select("conv_id").distinct().collect()}
     rejected = [r["conversion_id"] for r in rejects.collect()]
     assert rejected and sorted([*credited, *rejected]) == sorted(want["conv_id"].unique())
-    with pytest.raises(RuntimeError):
+    with pytest.raises(RuntimeError, match="/scored name their orders"):
         scoring_jobs.custom_scorer_run(spark, sf_dir, failing)
 
 
