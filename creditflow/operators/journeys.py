@@ -13,8 +13,8 @@ heavy user's rows multiply. Two things keep it balanced at scale:
   order, of its user's visit list, so a touch's position in any journey equals the visit's
   rank among its user's visits, and a journey's length is the number of the user's visits
   before the order. Both are computed once over visits and orders (not over the multiplied
-  journey rows), with windows bounded to one user-hour plus a small per-user running total,
-  and then ride along the join.
+  journey rows), with windows bounded to one user's minute plus a per-user running total over
+  minutes, and then ride along the join.
 """
 
 from __future__ import annotations
@@ -100,52 +100,113 @@ def hot_users(sessions: DataFrame, rows_per_split: int, max_hot_users: int) -> D
     )
 
 
-def positioned_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Visits and orders in one frame, each with its position ``_pos``.
+def _along_timeline(rows: DataFrame, values: dict[str, Column], backwards: bool = False) -> DataFrame:
+    """Add running sums of non-negative ``values`` along each user's visits and orders.
 
-    ``_kind`` is 1 for a visit and 0 for an order. A visit's ``_pos`` ranks it among its
-    user's visits by (time, visit id); an order's counts the user's visits strictly before
-    it. Visits and orders of one user-hour are ordered together (orders first at equal
-    times, so equal-second visits are excluded); per-hour visit counts are accumulated per
-    user over a table of user-hours, so no group is larger than one user's hour.
+    A row's sum covers the rows from the start of its user's time line (or, ``backwards``,
+    from its end) up to and including itself. Orders come before visits of the same second.
+    Rows are summed within one user's minute, and the minutes' totals over the user, so no
+    group is larger than a user's minute or the number of minutes in which a user was active.
     """
-    hour_cols = [F.to_date("_ts").alias("_day"), F.hour("_ts").alias("_hour")]
-    visits = sessions.select(
-        "*", F.col("session_datetime").alias("_ts"), F.lit(1).alias("_kind"),
-        F.col("session_id").alias("_key"),
-    )
-    buys = orders.select(
-        "*", F.col("conversion_datetime").alias("_ts"), F.lit(0).alias("_kind"),
-        F.col("conv_id").alias("_key"),
+    way = F.desc if backwards else F.asc
+    at = F.coalesce("session_datetime", "conversion_datetime")
+    minute = ["user_id", "_day", "_minute"]
+    timed = rows.select(
+        "*",
+        F.to_date(at).alias("_day"),
+        (F.hour(at) * 60 + F.minute(at)).alias("_minute"),
+        at.alias("_ts"),
+        F.coalesce("session_id", "conv_id").alias("_key"),
+        *[value.alias(f"_value_{name}") for name, value in values.items()],
     )
-    both = visits.unionByName(buys, allowMissingColumns=True).select("*", *hour_cols)
-    bucket = ["user_id", "_day", "_hour"]
-    running = Window.partitionBy(*bucket).orderBy("_ts", "_kind", "_key").rowsBetween(
+    inside = Window.partitionBy(*minute).orderBy(way("_ts"), way("_kind"), way("_key")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = both.withColumn("_in_hour", F.sum("_kind").over(running))
-    # Visits per user-hour (0 for hours holding only orders), accumulated over earlier hours.
-    # Taken from the ranked rows, which are already partitioned by user-hour, so both uses
-    # share one shuffle of the visits and orders.
-    per_hour = ranked.groupBy(*bucket).agg(F.max("_in_hour").alias("_n"))
-    before = Window.partitionBy("user_id").orderBy("_day", "_hour").rowsBetween(
+    summed = timed.select("*", *[F.sum(f"_value_{name}").over(inside).alias(f"_in_{name}") for name in values])
+    # The totals come from the summed rows, which are already partitioned by user-minute, so
+    # both uses share one shuffle of the visits and orders.
+    totals = summed.groupBy(*minute).agg(*[F.max(f"_in_{name}").alias(f"_total_{name}") for name in values])
+    before = Window.partitionBy("user_id").orderBy(way("_day"), way("_minute")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_hour.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return ranked.join(offsets, bucket, "inner").select(
-        *[c for c in both.columns if c not in ("_ts", "_key", "_day", "_hour")],
-        (F.col("_off") + F.col("_in_hour")).cast("long").alias("_pos"),
+    offsets = totals.select(
+        *minute, *[F.coalesce(F.sum(f"_total_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in values]
+    )
+    return summed.join(offsets, minute, "inner").select(
+        *rows.columns, *[(F.col(f"_off_{name}") + F.col(f"_in_{name}")).alias(name) for name in values]
+    )
+
+
+def positioned_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visits and orders in one frame, each with its position ``_pos``.
+
+    ``_kind`` is 1 for a visit and 0 for an order. A visit's ``_pos`` ranks it among its
+    user's visits by (time, visit id); an order's counts the user's visits strictly before it.
+    """
+    both = sessions.withColumn("_kind", F.lit(1)).unionByName(
+        orders.withColumn("_kind", F.lit(0)), allowMissingColumns=True
     )
+    return _along_timeline(both, {"_pos": F.col("_kind")})
+
+
+def split_positions(
+    placed: DataFrame, session_columns: list[str], order_columns: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The visits (with ``touch_pos``) and orders (with ``journey_len``) of :func:`positioned_rows`."""
+    visits = placed.where(F.col("_kind") == 1).select(*session_columns, F.col("_pos").alias("touch_pos"))
+    orders = placed.where(F.col("_kind") == 0).select(*order_columns, F.col("_pos").alias("journey_len"))
+    return visits, orders
 
 
 def with_positions(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``touch_pos`` to visits and ``journey_len`` to orders (see :func:`positioned_rows`)."""
-    placed = positioned_rows(sessions, orders)
-    sessions_out = placed.where(F.col("_kind") == 1).select(
-        *sessions.columns, F.col("_pos").alias("touch_pos")
+    return split_positions(positioned_rows(sessions, orders), sessions.columns, orders.columns)
+
+
+def equal_share_per_visit(placed: DataFrame) -> DataFrame:
+    """Each visit of ``placed`` with its equal-share credits summed, without building journeys.
+
+    Every later order of the same user gives a visit 1 / (its journey's length), so the number
+    of credits, their sum and the credited revenue are running sums over the orders from the
+    end of the user's time line. A visit that no order follows has null sums.
+    """
+    share = F.when(F.col("_kind") == 0, F.try_divide(F.lit(1.0), F.col("_pos")))
+    summed = _along_timeline(
+        placed,
+        {
+            "credit_rows": F.when(share.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+            "ihc": F.coalesce(share, F.lit(0.0)),
+            "ihc_revenue": F.coalesce(share * F.col("revenue"), F.lit(0.0)),
+        },
+        backwards=True,
+    )
+    credited = F.col("credit_rows") > 0
+    return summed.where(F.col("_kind") == 1).select(
+        "session_id",
+        "channel_name",
+        F.col("session_date").alias("date"),
+        "credit_rows",
+        F.when(credited, F.col("ihc")).alias("ihc"),
+        F.when(credited, F.col("ihc_revenue")).alias("ihc_revenue"),
+    )
+
+
+def journey_rows_among(claims: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct (conversion_id, session_id) pairs of ``claims`` that are journey rows.
+
+    Visit and order are looked up by their ids and compared by user and time, so the work
+    follows the number of claims, not that of journey rows.
+    """
+    visits = sessions.select("session_id", F.col("user_id").alias("_visitor"), "session_datetime")
+    buys = orders.select(F.col("conv_id").alias("conversion_id"), F.col("user_id").alias("_buyer"), "conversion_datetime")
+    return (
+        claims.select("conversion_id", "session_id")
+        .distinct()
+        .join(visits, "session_id")
+        .join(buys, "conversion_id")
+        .where((F.col("_visitor") == F.col("_buyer")) & (F.col("session_datetime") < F.col("conversion_datetime")))
+        .select("conversion_id", "session_id")
     )
-    orders_out = placed.where(F.col("_kind") == 0).select(*orders.columns, F.col("_pos").alias("journey_len"))
-    return sessions_out, orders_out
 
 
 def pair_journeys(

@@ -111,25 +111,26 @@ def credit_sum_check(credits: DataFrame, journey_lengths: DataFrame, tolerance:
     )
 
 
-def stale_credits(credits: DataFrame, journey_keys: DataFrame) -> DataFrame:
+def stale_credits(credits: DataFrame, journey_keys: DataFrame, journey_lengths: DataFrame) -> DataFrame:
     """Credited orders whose credit rows and journey rows no longer cover each other.
 
-    ``journey_keys`` must hold the journey rows of (at least) the credited orders.
+    ``journey_keys`` must hold the credit rows that are journey rows. What an order's journey
+    has beyond them lacks a credit, and what its credits have beyond them is no longer in the
+    journey, so counts suffice.
     """
-    credited = credits.select("conv_id", "session_id", F.lit(True).alias("_c"))
-    journey = journey_keys.select(
-        F.col("conversion_id").alias("conv_id"), "session_id", F.lit(True).alias("_j")
-    ).join(credits.select("conv_id").distinct(), "conv_id", "left_semi")
-    both = credited.join(journey, ["conv_id", "session_id"], "full_outer")
-    per_order = both.groupBy("conv_id").agg(
-        F.count_if(F.col("_c").isNull()).alias("missing_sessions"),
-        F.count_if(F.col("_j").isNull()).alias("extra_sessions"),
-    )
-    return per_order.where((F.col("missing_sessions") > 0) | (F.col("extra_sessions") > 0)).select(
+    matched = journey_keys.groupBy(F.col("conversion_id").alias("conv_id")).agg(F.count(F.lit(1)).alias("_matched"))
+    per_order = (
+        credits.groupBy("conv_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .join(matched, "conv_id", "left")
+        .join(journey_lengths.select("conv_id", "journey_len"), "conv_id", "left")
+        .fillna(0, ["_matched", "journey_len"])
+    )
+    return per_order.select(
         "conv_id",
-        F.col("missing_sessions").cast("long"),
-        F.col("extra_sessions").cast("long"),
-    )
+        (F.col("journey_len") - F.col("_matched")).alias("missing_sessions"),
+        (F.col("_rows") - F.col("_matched")).alias("extra_sessions"),
+    ).where((F.col("missing_sessions") > 0) | (F.col("extra_sessions") > 0))
 
 
 def holdout_leakage(credits: DataFrame, training: DataFrame) -> DataFrame:

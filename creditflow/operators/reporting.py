@@ -42,19 +42,20 @@ def visit_facts(
         F.sum("ihc").alias("ihc"),
         F.sum(F.col("revenue") * F.col("ihc")).alias("ihc_revenue"),
     )
-    return (
-        sessions.select("session_id", "channel_name", F.col("session_date").alias("date"))
-        .join(per_visit, "session_id", "left")
-        .join(costs.select("session_id", "cost"), "session_id", "left")
-        .select(
-            "session_id",
-            "channel_name",
-            "date",
-            F.coalesce(F.col("credit_rows"), F.lit(0)).alias("credit_rows"),
-            "ihc",
-            "ihc_revenue",
-            "cost",
-        )
+    visits = sessions.select("session_id", "channel_name", F.col("session_date").alias("date"))
+    return with_costs(visits.join(per_visit, "session_id", "left"), costs)
+
+
+def with_costs(credited_visits: DataFrame, costs: DataFrame) -> DataFrame:
+    """Visits with their summed credits, and their spend."""
+    return credited_visits.join(costs.select("session_id", "cost"), "session_id", "left").select(
+        "session_id",
+        "channel_name",
+        "date",
+        F.coalesce(F.col("credit_rows"), F.lit(0)).alias("credit_rows"),
+        "ihc",
+        "ihc_revenue",
+        "cost",
     )
 
 

@@ -6,19 +6,8 @@ journey lengths come from the per-user visit counts of :func:`with_positions`.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-# Functions of this module run in Python workers; ship them by value so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_LG_K = 14
 
@@ -36,56 +25,22 @@ def approx_channel_visits(sessions: DataFrame, lg_k: int = DEFAULT_LG_K) -> Data
     )
 
 
-_CANDIDATE_SCHEMA = StructType([StructField("user_id", StringType()), StructField("_count", LongType())])
-
-
-def _misra_gries(counters: int):
-    """Per-partition frequent-item summary with at most ``counters`` entries.
-
-    The mergeable Misra-Gries reduction: after adding a batch's counts, when more than
-    ``counters`` entries remain, the (counters+1)-th largest count is subtracted from all and
-    non-positive entries are dropped. Any user above ``n / (counters + 1)`` of the partition's
-    ``n`` rows survives.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pd.Series(dtype="int64")
-        for pdf in batches:
-            table = table.add(pdf["user_id"].value_counts(), fill_value=0)
-            if len(table) > counters:
-                cut = table.nlargest(counters + 1).iloc[-1]
-                table = table[table > cut] - cut
-        yield pd.DataFrame({"user_id": table.index.astype(object), "_count": table.values.astype("int64")})
-
-    return run
-
-
 def heavy_users(sessions: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Users holding at least ``min_share`` of all valid visits, with their share.
+    """Users holding at least ``min_share`` of all valid visits, with their estimated share.
 
-    Each partition keeps a Misra-Gries summary of ``k = 2 / min_share`` counters, which
-    under-counts any user by at most a ``1 / (k + 1)`` share of the partition. Summed over
-    partitions, a user above ``min_share`` overall keeps an estimate above ``min_share / 2``
-    of all visits, and at most ``k`` users can be that high, so the ``k`` largest summed
-    estimates hold every heavy user. That bounded candidate list is broadcast and its users
-    are counted exactly, so listed shares are exact.
+    One pass with a mergeable frequent-items sketch (``approx_top_k``). It never under-counts,
+    and it over-counts a user by at most 3.5 / ``tracked`` of all visits, which is 2% of
+    ``min_share``; with fewer distinct users than it tracks, the shares are exact. At most
+    ``1 / min_share`` users can reach the share, so twice as many leaders hold them all.
     """
-    counters = int(2 / min_share) + 1
-    summaries = sessions.select("user_id").mapInPandas(_misra_gries(counters), _CANDIDATE_SCHEMA)
-    candidates = (
-        summaries.groupBy("user_id")
-        .agg(F.sum("_count").alias("_estimate"))
-        .orderBy(F.desc("_estimate"), "user_id")
-        .limit(counters)
-        .select("user_id")
+    leaders = int(2 / min_share)
+    tracked = min(1_000_000, int(175 / min_share))
+    summary = sessions.agg(
+        F.expr(f"approx_top_k(user_id, {leaders}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_all")
     )
-    exact = sessions.join(F.broadcast(candidates), "user_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_visits")
+    shares = summary.select("_all", F.inline("_top").alias("user_id", "_visits")).select(
+        "user_id", (F.col("_visits") / F.col("_all")).alias("est_share")
     )
-    total = sessions.count()
-    if total == 0:
-        return exact.select("user_id", F.lit(None).cast("double").alias("est_share")).limit(0)
-    shares = exact.select("user_id", (F.col("_visits") / F.lit(float(total))).alias("est_share"))
     return shares.where(F.col("est_share") >= F.lit(min_share))
 
 

@@ -6,33 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from creditflow.operators import cleaning, credits, journeys
 from creditflow.sources import feeds
 from creditflow.sources.storage import new_work_dir
 
 
-def materialize_pair(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write two frames that share most of their lineage in one job, and read them back.
-
-    The rows go to one Parquet table (a fresh folder under the shared checkpoint folder), so
-    the common lineage runs once, later reads are columnar and pruned, and the lineage is cut.
-    Columns with the same name must have the same type in both frames.
-    """
-    both = first.withColumn("_side", F.lit(0)).unionByName(
-        second.withColumn("_side", F.lit(1)), allowMissingColumns=True
-    )
-    spark = first.sparkSession
-    path = new_work_dir(spark, "materialized")
-    both.write.parquet(path)
-    saved = spark.read.parquet(path)
-    return (
-        saved.where(F.col("_side") == 0).select(*first.columns),
-        saved.where(F.col("_side") == 1).select(*second.columns),
-    )
-
-
 class Inputs:
     """Typed, validated views of the five feeds in ``data_dir``.
 
@@ -42,7 +20,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._materialized: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+        self._materialized: dict[tuple, DataFrame] = {}
 
     @cached_property
     def raw_sessions(self) -> DataFrame:
@@ -88,24 +66,27 @@ class Inputs:
         that read them several times (hot-user counts, long-journey checks, scoring) neither
         recompute validation and positions nor plan over a long lineage.
         """
+        rows = self.positioned_rows(start, end, holdout, materialize)
+        return journeys.split_positions(rows, self.sessions.columns, self.orders.columns)
+
+    def positioned_rows(self, start=None, end=None, holdout: bool = False, materialize: bool = False) -> DataFrame:
+        """Bounded valid visits and orders in one frame with positions (``_kind``, ``_pos``).
+
+        Held-out orders leave before positions are taken, which depend on visits only.
+        """
         key = (start, end, holdout)
         if materialize and key in self._materialized:
             return self._materialized[key]
         s = journeys.bound_sessions(self.sessions, start, end)
         o = journeys.bound_orders(self.orders, start, end)
-        s, o = journeys.with_positions(s, o)
         if holdout:
             o = journeys.exclude_orders(o, self.training)
+        rows = journeys.positioned_rows(s, o)
         if materialize:
-            s, o = materialize_pair(s, o)
-            self._materialized[key] = (s, o)
-        return s, o
-
-    def positioned_rows(self, start=None, end=None) -> DataFrame:
-        """Bounded valid visits and orders in one frame with positions (``_kind``, ``_pos``)."""
-        s = journeys.bound_sessions(self.sessions, start, end)
-        o = journeys.bound_orders(self.orders, start, end)
-        return journeys.positioned_rows(s, o)
+            path = new_work_dir(self.spark, "positioned")
+            rows.write.parquet(path)
+            rows = self._materialized[key] = self.spark.read.schema(rows.schema).parquet(path)
+        return rows
 
     def scoring_input(self, start=None, end=None):
         """Journeys to score with positions, and the per-order lengths (both materialised)."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from creditflow.operators import credits as C
@@ -73,9 +72,7 @@ def credit_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     """Accepted credit elements checked against the credit rules and the journeys."""
     inputs = Inputs(spark, data_dir)
     elements = C.accepted_elements(inputs.responses)
-    claimed = elements.select("conversion_id").where(F.col("conversion_id").isNotNull()).distinct()
-    orders = inputs.orders.join(claimed.select(F.col("conversion_id").alias("conv_id")), "conv_id", "left_semi")
-    keys = J.pair_journeys(inputs.sessions, orders).select("conversion_id", "session_id")
+    keys = J.journey_rows_among(elements, inputs.sessions, inputs.orders)
     return quality.credit_constraint_violations(elements, inputs.raw_sessions, inputs.raw_orders, keys)
 
 
@@ -95,6 +92,6 @@ def stale_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited orders whose journey changed since they were scored."""
     inputs = Inputs(spark, data_dir)
     credits = inputs.stored_credits
-    credited_orders = inputs.orders.join(credits.select("conv_id").distinct(), "conv_id", "left_semi")
-    keys = J.pair_journeys(inputs.sessions, credited_orders).select("conversion_id", "session_id")
-    return quality.stale_credits(credits, keys)
+    claims = credits.withColumnRenamed("conv_id", "conversion_id")
+    keys = J.journey_rows_among(claims, inputs.sessions, inputs.orders)
+    return quality.stale_credits(credits, keys, order_lengths(inputs))

@@ -71,9 +71,5 @@ def training_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows that are no longer rows of the current journeys."""
     inputs = Inputs(spark, data_dir)
-    training = inputs.training
-    trained_orders = inputs.orders.join(
-        training.selectExpr("conversion_id AS conv_id").distinct(), "conv_id", "left_semi"
-    )
-    keys = J.pair_journeys(inputs.sessions, trained_orders).select("conversion_id", "session_id")
-    return quality.training_file_drift(training, keys, inputs.orders)
+    keys = J.journey_rows_among(inputs.training, inputs.sessions, inputs.orders)
+    return quality.training_file_drift(inputs.training, keys, inputs.orders)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.operators import reporting as R
-from creditflow.operators import scoring
+from creditflow.operators.journeys import equal_share_per_visit
 from creditflow.plans.context import Inputs
-from creditflow.plans.scoring_jobs import scoring_journeys
 from creditflow.sources.exports import write_csv_report
 from creditflow.sources.schemas import CHANNEL_REPORT
 from creditflow.sources.storage import VersionedTable, new_work_dir
@@ -17,16 +16,11 @@ def _stored(inputs: Inputs):
     return inputs.sessions, inputs.stored_credits, inputs.orders, inputs.costs
 
 
-def _equal_share(inputs: Inputs):
-    """Visits, equal-share credits, orders and costs for the report.
-
-    The materialised positioned visits are exactly the valid visits (no bounds), and the
-    orders to score hold every credited order, so the report reuses them instead of
-    validating the feeds a second time.
-    """
-    visits, orders = inputs.positioned(holdout=True, materialize=True)
-    credits = scoring.equal_share_credits(scoring_journeys(inputs))
-    return visits, credits, orders, inputs.costs
+def _equal_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel-day totals with equal-share credits, summed per visit without building journeys."""
+    inputs = Inputs(spark, data_dir)
+    visits = equal_share_per_visit(inputs.positioned_rows(holdout=True, materialize=True))
+    return R.channel_day_totals(R.with_costs(visits, inputs.costs))
 
 
 def attributed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +58,12 @@ def channel_report_cost_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_report_equal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end channel report with equal-share credits in place of stored ones."""
-    return R.channel_report(*_equal_share(Inputs(spark, data_dir)))
+    return R.report_rows(_equal_share_totals(spark, data_dir))
 
 
 def channel_totals_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-period cost per order and return on ad spend per channel, equal-share credits."""
-    totals = R.channel_day_totals(R.visit_facts(*_equal_share(Inputs(spark, data_dir))))
-    return R.channel_totals_kpis(totals)
+    return R.channel_totals_kpis(_equal_share_totals(spark, data_dir))
 
 
 def _stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
