@@ -6,7 +6,8 @@ that share a band meet in a bucket. Small buckets pair all members. In a large b
 member is paired with the member that large buckets agree on most, the text that the others
 were copied from, so pairs grow in proportion to members. Signatures sift the pairs, full sets
 confirm them, and star steps join the links into components. Members of large buckets that are
-still apart then meet once more by finer keys.
+still apart then meet once more by finer keys, and what is apart even then is dealt out by further
+minima and paired in full.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 SMALL_BUCKET = 12
 SIFT = 0.68
+#: Minima in a band of the last look, the share of wanted pairs that it may miss, and members of a bucket in one task.
+FINE_ROWS, MISSED, PART = 15, 1e-5, 4096
 
 _random = np.random.default_rng(20240917)
 FACTORS = (_random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -59,17 +62,24 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32)
+def _minima(shingles: np.ndarray, factors: np.ndarray = FACTORS, terms: np.ndarray = TERMS) -> np.ndarray:
+    low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(short), 4096):
-        part = short[start : start + 4096]
-        np.minimum(low, (part[None, :] * FACTORS[:, None] + TERMS[:, None]).min(axis=1), out=low)
+    size = max(1, 4096 * len(FACTORS) // len(factors))
+    for start in range(0, len(short), size):
+        part = short[start : start + size]
+        np.minimum(low, (part[None, :] * factors[:, None] + terms[:, None]).min(axis=1), out=low)
     return low
 
 
+def _band_keys(low: np.ndarray, bands: int) -> np.ndarray:
+    key = np.arange(bands, dtype=np.uint64)
+    for row in low.reshape(bands, -1).T:
+        key = mix(key * GOLDEN + row)
+    return key.view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = np.arange(BANDS, dtype=np.uint64)
     for batch in slices(batches):
         sizes, digests, signatures, bands = [], [], [], []
         for shingles in shingle_sets(batch.column("text")):
@@ -77,10 +87,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
             low = _minima(shingles)
             signatures.append(low.tobytes())
-            key = number
-            for row in low.reshape(BANDS, ROWS).T:
-                key = mix(key * GOLDEN + row)
-            bands.append(key.view(np.int64))
+            bands.append(_band_keys(low, BANDS))
         yield pa.record_batch(
             [
                 batch.column("doc_id").cast(pa.int64()),
@@ -185,6 +192,48 @@ def _regrouped(classes: DataFrame, stars: DataFrame, components: DataFrame, perc
     return _meet(_shared(own.union(sized)), _drawn_leaders)[0].union(_strays(stars)).distinct()
 
 
+def _fine_bands(percent: int) -> int:
+    """How many bands of ``FINE_ROWS`` minima bring together all but ``MISSED`` of the pairs ``percent`` % alike."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min((percent / 100) ** FINE_ROWS, 1 - MISSED)))
+
+
+def _fine_keys(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
+    drawn = np.random.default_rng(20240918)
+    factors = (drawn.integers(0, 2**31, bands * FINE_ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
+    terms = drawn.integers(0, 2**32, bands * FINE_ROWS, dtype=np.uint32)
+    for batch in slices(batches):
+        keys = [_band_keys(_minima(shingles, factors, terms), bands) for shingles in shingle_sets(batch.column("text"))]
+        columns = [batch.column("id"), batch.column("component"), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["id", "component", "keys"])
+
+
+def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of all members of large buckets that are alike enough but still in different components.
+
+    The members of buckets that hold several components are dealt out anew by longer bands of
+    further minima, which texts that only have a source in common seldom share. There every
+    member meets all members of other components, whatever the size of the bucket.
+    """
+    named = stars.select("key", "id").join(components, F.col("id") == F.col("node"), "left")
+    named = saved(named.select("key", "id", F.coalesce("component", "id").alias("component")), "stars")
+    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = named.join(mixed, "key", "left_semi").select("id", "component").distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(apart, "id").select("id", "component", "text")
+    bands = _fine_bands(percent)
+    keys = texts.repartition("id").mapInArrow(lambda batches: _fine_keys(batches, bands), "id long, component long, keys array<long>")
+    keys = saved(keys, "fine-keys").select(F.explode("keys").alias("key"), "id", "component").distinct()
+    parts = keys.groupBy("key", "component").agg(F.count("*").alias("members"))
+    sizes = parts.groupBy("key").agg(
+        F.sum("members").alias("size"), F.count("*").alias("parts"), F.max_by("component", F.struct("members", "component")).alias("main")
+    )
+    shared = saved(keys.join(sizes.where("parts > 1").drop("parts"), "key"), "fine-buckets")
+    tasks = F.ceil(F.col("size") / PART)
+    rest = shared.where("component != main").withColumn("task", F.explode(F.sequence(F.lit(1).cast("long"), tasks)))
+    every = shared.withColumn("task", F.pmod(F.xxhash64("id"), tasks) + 1)
+    both = rest.alias("l").join(every.alias("r"), ["key", "task"])
+    return _ordered(both.where("l.component != r.component AND (l.id < r.id OR r.component = r.main)").select("l.id", "r.id"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` of class ids, as (src, dst), whose full shingle sets are at least ``percent`` % alike."""
     marks = classes.select("id", "signature")
@@ -207,13 +256,16 @@ def linked_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFra
     """(node, component) for every class that is linked with another one.
 
     The first links join most members of a large bucket to its leader; a second look is then
-    needed only where a bucket still holds several components.
+    needed only where a bucket still holds several components, and a last one, which pairs all
+    that could be alike, where it does so even then.
     """
     keys = classes.select(F.explode("bands").alias("key"), "id", F.col("id").alias("component"))
     pairs, stars = _meet(_shared(keys), _agreed_leaders)
     first = connected_components(_links(docs, classes, pairs, percent))
     more = _links(docs, classes, _regrouped(classes, stars, first, percent), percent)
-    return connected_components(first.toDF("src", "dst").union(more))
+    second = connected_components(first.toDF("src", "dst").union(more))
+    last = _links(docs, classes, _remaining(docs, stars, second, percent), percent)
+    return connected_components(second.toDF("src", "dst").union(last))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -76,6 +76,31 @@ def test_near_dedup_finds_groups_within_a_large_family_of_variants(spark):
     assert found == dict(enumerate(group))
 
 
+def test_near_dedup_finds_every_pair_in_a_family_of_tens_of_thousands(spark):
+    """Texts made up for the test keep some 70% of one source text's passages; only the planted pairs are alike enough."""
+    rng = random.Random(11)
+    source = [[f"s{k}-{at}" for at in range(6)] for k in range(40)]
+    family = [[word for passage in source if rng.random() < 0.7 for word in passage] for _ in range(20_000)]
+    planted = {len(family) + k: own for k, own in enumerate(rng.sample(range(len(family)), 500))}
+    family += [[*family[own][:-8], f"p{copy}", *family[own][-7:]] for copy, own in planted.items()]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(family)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert [copy for copy, own in planted.items() if found[copy] != found[own]] == []
+
+
+def test_near_dedup_pairs_what_leaders_leave_apart(spark, monkeypatch):
+    """With the second look taken away, pairs within a large bucket are still found (texts made up for the test)."""
+    monkeypatch.setattr(near_dedup, "_regrouped", lambda classes, *_: classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+    monkeypatch.setattr(near_dedup, "PART", 16)
+    rng = random.Random(4)
+    source = [f"s{k}" for k in range(80)]
+    family = [[*source, *(f"w{rng.randrange(10**9)}" for _ in range(20))] for _ in range(300)]
+    family += [[*words[:-1], "end"] for words in family[:150]]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(family)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert found == {k: k if k < 300 else k - 300 for k in range(len(family))}
+
+
 def test_bpe_round_trip(docs, texts):
     vocabulary = read_vocabulary()
     rows = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()}
