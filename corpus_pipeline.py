@@ -28,6 +28,10 @@ from creditflow.llm.tokens import read_vocabulary
 from creditflow.sources.storage import new_work_dir
 
 
+#: Documents whose word shingles are at least so many percent alike count as near duplicates.
+ALIKE = 80
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     machine = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_score(machine) >= THRESHOLD)
@@ -43,7 +47,7 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _kept(docs, near_duplicate_groups(docs))
+    return _kept(docs, near_duplicate_groups(docs, percent=ALIKE))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

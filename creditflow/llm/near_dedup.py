@@ -30,7 +30,6 @@ from creditflow.llm.words import GOLDEN, mix, rolling, word_hashes
 SHINGLE = 5
 BANDS, ROWS = 25, 5
 SMALL_BUCKET = 12
-SIFT = 0.68
 #: Minima in a band of the last look, the share of wanted pairs that it may miss, and members of a bucket in one task.
 FINE_ROWS, MISSED, PART = 15, 1e-5, 4096
 
@@ -234,11 +233,17 @@ def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent
     return _ordered(both.where("l.component != r.component AND (l.id < r.id OR r.component = r.main)").select("l.id", "r.id"))
 
 
+def _least_agreement(percent: int) -> float:
+    """The share of equal minima that sets ``percent`` % alike reach: 5.5 standard deviations below their similarity."""
+    alike = percent / 100
+    return alike - 5.5 * math.sqrt(alike * (1 - alike) / len(FACTORS))
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` of class ids, as (src, dst), whose full shingle sets are at least ``percent`` % alike."""
     marks = classes.select("id", "signature")
     pairs = pairs.join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
-    pairs = saved(pairs.where(_agreement("left", "right") >= SIFT).select("a", "b"), "pairs")
+    pairs = saved(pairs.where(_agreement("left", "right") >= _least_agreement(percent)).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = saved(
         docs.select("doc_id", "text")
