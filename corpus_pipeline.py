@@ -37,23 +37,44 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality_score(machine) >= THRESHOLD)
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(docs: DataFrame, nulls_first: bool = False) -> DataFrame:
+    """``docs`` with a number ``_row`` that orders them by doc_id and that no two rows share.
+
+    That is the doc_id itself, unless some are null or repeated; then the rows are sorted and
+    written with their numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    by_id = F.col("doc_id").asc_nulls_first() if nulls_first else F.col("doc_id").asc_nulls_last()
+    rows = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(by_id, "_at").drop("_at")
+    return saved(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return rows.join(verdicts.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     index = DigestIndex(spark, new_work_dir(spark, "digest-index"))
-    return _kept(docs, deduplicate(docs, index, "documents"))
+    rows = _numbered(docs, nulls_first=True)
+    return _kept(rows, deduplicate(_by_row(rows), index, "documents")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _kept(docs, near_duplicate_groups(docs, percent=ALIKE))
+    rows = _numbered(docs)
+    return _kept(rows, near_duplicate_groups(_by_row(rows), percent=ALIKE)).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cut = without_repeats(docs, carry=True).where("n_removed = 0 OR kept != ''")
+    rows = _numbered(docs).withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.col("_row")).drop("_row")
+    cut = without_repeats(rows, carry=True).where("n_removed = 0 OR kept != ''")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
-    return cut.select("carried.*", text.alias("_left")).withColumn("text", F.col("_left")).select(*docs.columns)
+    cut = cut.select("carried.*", text.alias("_left"))
+    return cut.withColumns({"text": F.col("_left"), "doc_id": F.col("_id")}).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
