@@ -32,6 +32,29 @@ NOTICES = [
     ("this work is licensed under a creative commons attribution 4 0 license", "creative commons attribution", "cc-by"),
     ("all rights reserved", "all rights reserved", "all-rights-reserved"),
 ]
+#: Title lines, parts of file headers and identifiers, each of which must stand in full.
+TITLES = {
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 3": "gpl-3",
+    "gnu general public license version 3": "gpl-3",
+    "gnu general public license v3": "gpl-3",
+    "gnu gpl version 3": "gpl-3",
+    "gnu gpl v3": "gpl-3",
+    "gplv3": "gpl-3",
+    "license identifier gpl 3 0": "gpl-3",
+    "license identifier apache 2 0": "apache-2",
+    "license identifier mit": "mit",
+    "the mit license mit": "mit",
+    "mit license copyright c": "mit",
+    "license identifier bsd": "bsd",
+    "bsd 3 clause license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "license identifier mpl 2 0": "mpl",
+    "mozilla public license version 2 0": "mpl",
+    "license identifier cc by 4 0": "cc-by",
+    "creative commons attribution 4 0 international": "cc-by",
+}
+NOTICES += [(title, title, label) for title, label in TITLES.items()]
 ENOUGH = 0.7
 
 

@@ -147,6 +147,29 @@ def test_licences_are_found_at_their_places(docs, texts):
     assert rows[12]["n_base"] == 0
 
 
+def test_licences_are_found_by_their_own_headers_and_titles(spark):
+    gnu = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General"
+        " Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your"
+        " option) any later version."
+    )
+    notices = {
+        gnu.format("", 3): "gpl-3",
+        gnu.format("", 2): "",
+        gnu.format("Lesser ", 3): "",
+        "Released under the GNU General Public License v3": "gpl-3",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "gpl-3",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "MIT License\n\nCopyright (c) 2020": "mit",
+        "BSD 3-Clause License": "bsd",
+        "Mozilla Public License Version 2.0\n==================================": "mpl",
+        "Creative Commons Attribution 4.0 International Public License": "cc-by",
+    }
+    docs = spark.createDataFrame([*enumerate(notices), *((k, "plain words") for k in range(100, 200))], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).where("doc_id < 100").collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_fingerprints_agree_for_equal_texts(docs, texts):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     assert len(rows) == len(texts) and rows[18]["fingerprint"] == rows[21]["fingerprint"]
