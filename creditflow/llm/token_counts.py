@@ -8,10 +8,12 @@ lengths add up.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,37 @@ from creditflow.llm.blocks import running_total, saved
 
 BLOCK_TOKENS = 1 << 18
 STRETCH = 1024
+WHOLE_BYTES = 64 << 20
 
 
-def read_token_files(spark: SparkSession, path: str, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """(file, number, tokens): the files below ``path`` in blocks; each file must be under 2 GB."""
+def _ranges(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of each block (file, number), of which only that range is read."""
+    for batch in batches:
+        for file, number in zip(batch.column("file").to_pylist(), batch.column("number").to_pylist(), strict=True):
+            local = re.fullmatch(r"file:(?://)?(/.*)", file)
+            store, path = (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(file)
+            with store.open_input_file(path) as source:
+                tokens = source.read_at(size, number * size)
+            yield pa.record_batch([pa.array([file]), pa.array([number], pa.int64()), pa.array([tokens], pa.binary())], names=["file", "number", "tokens"])
+
+
+def read_token_files(
+    spark: SparkSession, path: str | list[str], width: int = 2, block_tokens: int = BLOCK_TOKENS, whole_bytes: int = WHOLE_BYTES
+) -> DataFrame:
+    """(file, number, tokens): the files below ``path`` in blocks.
+
+    Files of up to ``whole_bytes`` are read by Spark in one piece, from any store it knows. Of
+    longer files each task reads only its own ranges, through Arrow's file systems.
+    """
     size = width * block_tokens
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    number = F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size).cast("int"))).alias("number")
-    return files.select(F.col("path").alias("file"), number, "content").select(
-        "file", F.col("number").cast("long").alias("number"), F.substring("content", F.col("number") * size + 1, F.lit(size)).alias("tokens")
-    )
+    last = F.floor((F.col("length") - 1) / size).cast("long")
+    number = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("number")
+    short = files.where(F.col("length") <= whole_bytes).select(F.col("path").alias("file"), number, "content")
+    tokens = F.substring("content", (F.col("number") * size + 1).cast("int"), F.lit(size)).alias("tokens")
+    long = files.where(F.col("length") > whole_bytes).select(F.col("path").alias("file"), number)
+    long = long.repartition("file", "number").mapInArrow(lambda batches: _ranges(batches, size), "file string, number long, tokens binary")
+    return short.select("file", "number", tokens).union(long)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], end_id: int, width: int) -> Iterator[pa.RecordBatch]:

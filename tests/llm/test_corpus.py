@@ -206,6 +206,16 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path):
     assert [(r["n_tokens"], r["ended"]) for r in rows] == [*((n, True) for n in lengths), (4, False)]
 
 
+def test_token_files_beyond_two_gigabytes_are_read_by_ranges(spark, tmp_path):
+    """A sparse file made up for the test: zeros, with one end id beyond what fits one value."""
+    at = (2 << 30) + 4096
+    with open(tmp_path / "long tokens.bin", "wb") as file:
+        file.seek(at)
+        file.write(b"\x03\x00\x09\x00")
+    rows = count_tokens(read_token_files(spark, str(tmp_path), block_tokens=4 << 20), end_id=3).orderBy("document").collect()
+    assert [(r["n_tokens"], r["ended"]) for r in rows] == [(at // 2 + 1, True), (1, False)]
+
+
 def test_empty_tables_give_empty_results(docs):
     none, vocabulary = docs.limit(0), read_vocabulary()
     for result in (
