@@ -77,9 +77,11 @@ def running_total(df: DataFrame, groups: list[str], stretch: str, order: list[st
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", rows: int = 2000, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text, a single longer text alone in its batch."""
+    """The same rows in batches of bounded text (or lists), a single longer one alone in its batch."""
     for batch in batches:
-        lengths = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
+        column = batch.column(text)
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        lengths = length(column).fill_null(0).to_pylist()
         start = held = 0
         for row, length in enumerate(lengths):
             if row > start and (held + length > size or row - start >= rows):
