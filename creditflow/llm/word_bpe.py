@@ -11,15 +11,14 @@ Texts are cut at white space, and each distinct word of a batch is encoded once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -33,10 +32,18 @@ from creditflow.llm.tokens import assemble, read_vocabulary
 from creditflow.llm.words import split_words
 
 TOKENIZER = "word_bpe_49k.json"
-#: Entries kept by each worker: encoded words, and pairs of tokens.
-KNOWN_WORDS, KNOWN_PAIRS = 1 << 17, 1 << 20
-LONG_WORD = 64
-IDS_IN_STEP = 1 << 20
+#: Pairs of tokens that each worker remembers, text whose distinct words are encoded once, and ids decoded at a time.
+KNOWN_PAIRS, SLICE_BYTES, IDS_IN_STEP = 1 << 17, 16 << 20, 1 << 18
+#: Up to here letters are whole, so a text needs no normal form, and all versions of Unicode agree on them.
+PLAIN_LETTERS = "ɏ"
+
+
+@lru_cache(maxsize=1)
+def _named_bytes() -> dict[str, str]:
+    """The byte, as a character, behind each printable character of the vocabulary: itself, or one from 256 on."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): chr(byte) for byte in plain} | {chr(256 + k): chr(byte) for k, byte in enumerate(others)}
 
 
 class WordEncoder:
@@ -48,17 +55,16 @@ class WordEncoder:
     def __init__(self, file: bytes):
         spec = json.loads(file)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        byte_of = {name: chr(byte) for byte, name in _byte_names().items()}
 
         def symbols(name: str) -> str:
             body, last = (name[: -len(end)], 256) if name.endswith(end) else (name, 0)
-            text = "".join(byte_of[letter] for letter in body)
+            text = "".join(_named_bytes()[letter] for letter in body)
             return text[:-1] + chr(ord(text[-1]) + last)
 
         self.ids = {symbols(name): number for name, number in vocabulary.items()}
         self.size = {number: len(text) for text, number in self.ids.items()}
-        merges = [tuple(merge) if isinstance(merge, list) else tuple(merge.split(" ")) for merge in spec["model"]["merges"]]
-        #: When a pair is merged, what it becomes, and what each token was made of and when.
+        merges = [merge if isinstance(merge, list) else merge.split(" ") for merge in spec["model"]["merges"]]
+        #: When each pair is merged, and what each token was made of and when.
         self.merged = {(vocabulary[a], vocabulary[b]): turn for turn, (a, b) in enumerate(merges)}
         self.made = {vocabulary[a + b]: (turn, vocabulary[a], vocabulary[b]) for turn, (a, b) in enumerate(merges)}
         self.shorter = {
@@ -70,19 +76,12 @@ class WordEncoder:
             self.endings.add_word(text[::-1], number)
         self.endings.make_automaton()
         self.fit = lru_cache(KNOWN_PAIRS)(self._fit)
-        self.known = lru_cache(KNOWN_WORDS)(self._word)
 
         self.library = Tokenizer.from_str(file.decode())
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(next(step["pattern"]["Regex"] for step in steps if step["type"] == "Split"))
-        names = {number: name for name, number in (vocabulary | self.special).items()}
-        texts = [names.get(number, "").encode() for number in range(max(names) + 1)]
-        #: What each id stands for, first with a space after it and then without, end to end.
-        texts = [text + b" " for text in texts] + texts
-        self.text_sizes = np.array([len(text) for text in texts])
-        self.text = np.frombuffer(b"".join(texts), np.uint8)
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two neighbouring tokens gives these two again.
@@ -105,33 +104,37 @@ class WordEncoder:
 
     def merge(self, word: str) -> list[int]:
         """The tokens of one word, given in the characters of the tables."""
-        longest, seen = [0] * len(word), -1
+        last, size, shorter, fit = len(word) - 1, self.size, self.shorter, self.fit
+        longest, seen = [0] * (last + 2), -1
         for end, token in self.endings.iter(word[::-1]):
             if end != seen:
-                longest[len(word) - 1 - end], seen = token, end
+                longest[last - end], seen = token, end
         tokens: list[int] = []
         closed, at, token = set(), 0, longest[0]
-        while at < len(word):
-            while token is not None and (at + self.size[token] in closed or tokens and not self.fit(tokens[-1], token)):
-                token = self.shorter[token]
+        while at <= last:
+            while token is not None and (at + size[token] in closed or tokens and not fit(tokens[-1], token)):
+                token = shorter[token]
             if token is None:
                 closed.add(at)
                 token = tokens.pop()
-                at -= self.size[token]
+                at -= size[token]
             else:
                 tokens.append(token)
-                at += self.size[token]
-                token = longest[at] if at < len(word) else None
+                at += size[token]
+                token = longest[at]
         return tokens
 
     def _pieces(self, text: str) -> list[str]:
-        """The words that the tokenizer's own rules find in a text without white space, as bytes."""
+        """The words that the tokenizer's own rules find in a text without ASCII white space, as bytes."""
         if text.isascii():
             return self.pattern.findall(text.lower())
+        if max(text) <= PLAIN_LETTERS and "İ" not in text:
+            return [piece.encode().decode("latin-1") for piece in self.pattern.findall(text.lower())]
         names = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-        return ["".join(_bytes_named()[letter] for letter in name) for name, _ in names]
+        return ["".join(_named_bytes()[letter] for letter in name) for name, _ in names]
 
-    def _word(self, text: str) -> list[int]:
+    def word(self, text: str) -> list[int]:
+        """The ids of a stretch of text without ASCII white space."""
         ids: list[int] = []
         for part in self.specials.split(text) if self.specials and "<" in text else [text]:
             if part in self.special:
@@ -143,53 +146,54 @@ class WordEncoder:
                 ids += self.merge(piece) if whole is None else [whole]
         return ids
 
-    def word(self, text: str) -> list[int]:
-        """The ids of a stretch of text without ASCII white space; only short ones are remembered."""
-        return self.known(text) if len(text) <= LONG_WORD else self._word(text)
-
-
-@lru_cache(maxsize=1)
-def _byte_names() -> dict[int, str]:
-    """The printable character that stands for each byte in the vocabulary: itself, or one from 256 on."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {byte: chr(byte) for byte in plain} | {byte: chr(256 + k) for k, byte in enumerate(others)}
-
-
-@lru_cache(maxsize=1)
-def _bytes_named() -> dict[str, str]:
-    return {name: chr(byte) for byte, name in _byte_names().items()}
-
 
 @lru_cache(maxsize=2)
 def encoder(file: bytes) -> WordEncoder:
     return WordEncoder(file)
 
 
+@lru_cache(maxsize=2)
+def names(file: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What each id stands for, first with a space after it and then without: their bytes end to end, and their sizes."""
+    spec = json.loads(file)
+    name_of = {number: name for name, number in spec["model"]["vocab"].items()}
+    name_of |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+    texts = [name_of.get(number, "").encode() for number in range(max(name_of) + 1)]
+    texts = [text + b" " for text in texts] + texts
+    return np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts])
+
+
 def read_tokenizer(folder: str | None = None) -> bytes:
     """The tokenizer file, by default from the folder that TOKENIZER_DIR names."""
     return read_vocabulary(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def _cut(bounds: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes of ``values`` cut at ``bounds``."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values)])
+
+
 def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``; null, empty and blank texts have no ids.
+    """(doc_id, ids) for every row of ``docs``; ``ids`` are little-endian unsigned 32-bit integers.
 
-    A string that names a special token gets that token's id. Other columns are left aside,
-    repeated rows stay, and a text of any length is one row.
+    Null, empty and blank texts have no ids. A string that names a special token gets that
+    token's id. Other columns are left aside, repeated rows stay, and a text of any length is one row.
     """
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = encoder(tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, rows=1 << 20, size=SLICE_BYTES):
             starts, words = split_words(batch.column("text"))
-            known = [np.array(tables.word(word), np.int32) for word in words.dictionary.to_pylist()]
-            lengths = np.array([len(ids) for ids in known], np.int64)
+            ids, lengths = array("i"), np.empty(len(words.dictionary), np.int64)
+            for k, word in enumerate(words.dictionary):
+                own = tables.word(word.as_py())
+                ids.extend(own)
+                lengths[k] = len(own)
             codes = words.indices.to_numpy(zero_copy_only=False)
-            bounds, ids = assemble(starts, codes, np.concatenate([np.empty(0, np.int32), *known]), lengths)
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-            yield pa.record_batch([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            bounds, flat = assemble(starts, codes, np.array(ids, "<u4"), lengths)
+            yield pa.record_batch([batch.column("doc_id"), _cut(4 * bounds, flat, pa.binary())], names=["doc_id", "ids"])
 
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())])
     return docs.select("doc_id", "text").mapInArrow(look_up, schema)
 
 
@@ -201,33 +205,25 @@ def decode(encoded: DataFrame, tokenizer: bytes) -> DataFrame:
     schema = T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = encoder(tokenizer)
-        for batch in slices(batches, "ids", size=IDS_IN_STEP):
+        text, sizes = names(tokenizer)
+        for batch in slices(batches, "ids", size=4 * IDS_IN_STEP):
             ids = batch.column("ids")
-            ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)).astype(np.int64)
-            tokens = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.r_[0, ends]
-            tokens[ends[np.diff(starts) > 0] - 1] += len(tables.text_sizes) // 2
-            bounds, text = assemble(starts, tokens, tables.text, tables.text_sizes)
-            buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)]
-            texts = pa.Array.from_buffers(pa.string(), len(ids), buffers)
+            starts = np.r_[0, np.cumsum(pc.binary_length(ids).fill_null(0).to_numpy(zero_copy_only=False) // 4)].astype(np.int64)
+            tokens = np.frombuffer(b"".join(ids.fill_null(b"").to_pylist()), "<u4").astype(np.int32)
+            tokens[starts[1:][np.diff(starts) > 0] - 1] += len(sizes) // 2
+            texts = _cut(*assemble(starts, tokens, text, sizes), pa.string())
             yield pa.record_batch([*batch.columns, pc.if_else(ids.is_valid(), texts, None)], names=schema.names)
 
     return encoded.mapInArrow(look_up, schema)
 
 
-@F.pandas_udf(T.StringType())
-def _digest(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda own: hashlib.sha256(own.astype("<u4").tobytes()).hexdigest())
-
-
 def round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and digests of both results."""
     tokenizer = read_tokenizer()
     both = decode(encode(read_documents(spark, sf_dir), tokenizer), tokenizer)
     return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest("ids").alias("ids_sha256"),
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,8 +112,9 @@ def test_words_are_encoded_as_by_the_library(docs):
     rows = word_bpe.decode(word_bpe.encode(docs, file), file).collect()
     assert len(rows) == docs.count()
     for row in rows:
-        assert row["ids"] == library.encode(given[row["doc_id"]], add_special_tokens=False).ids
-        assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
+        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        assert ids == library.encode(given[row["doc_id"]], add_special_tokens=False).ids
+        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
 def test_no_token_is_out_of_reach():
