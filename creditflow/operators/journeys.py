@@ -101,7 +101,7 @@ def hot_users(sessions: DataFrame, rows_per_split: int, max_hot_users: int) -> D
 
 
 def _along_timeline(rows: DataFrame, values: dict[str, Column], backwards: bool = False) -> DataFrame:
-    """Add running sums of non-negative ``values`` along each user's visits and orders.
+    """Add running sums of ``values`` along each user's visits and orders.
 
     A row's sum covers the rows from the start of its user's time line (or, ``backwards``,
     from its end) up to and including itself. Orders come before visits of the same second.
@@ -125,7 +125,7 @@ def _along_timeline(rows: DataFrame, values: dict[str, Column], backwards: bool
     summed = timed.select("*", *[F.sum(f"_value_{name}").over(inside).alias(f"_in_{name}") for name in values])
     # The totals come from the summed rows, which are already partitioned by user-minute, so
     # both uses share one shuffle of the visits and orders.
-    totals = summed.groupBy(*minute).agg(*[F.max(f"_in_{name}").alias(f"_total_{name}") for name in values])
+    totals = summed.groupBy(*minute).agg(*[F.sum(f"_value_{name}").alias(f"_total_{name}") for name in values])
     before = Window.partitionBy("user_id").orderBy(way("_day"), way("_minute")).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -209,6 +209,12 @@ def journey_rows_among(claims: DataFrame, sessions: DataFrame, orders: DataFrame
     )
 
 
+def _time_slice(at: str, hours: int) -> Column:
+    """The number of the stretch of ``hours`` hours that a time without zone falls into."""
+    passed = F.datediff(F.col(at), F.lit("1970-01-01")) * 24 + F.hour(at)
+    return F.floor(passed / F.lit(int(hours)))
+
+
 def pair_journeys(
     sessions: DataFrame,
     orders: DataFrame,
@@ -224,8 +230,11 @@ def pair_journeys(
     ``keep`` names extra columns to carry along: ``touch_pos``/``user_id`` from visits and
     ``journey_len``/``revenue`` from orders, when present. ``hot_source`` (any frame with a
     ``user_id`` per visit, such as the raw visit feed) may replace ``sessions`` for counting
-    visits per user; it only decides how users are split, never which pairs are produced.
+    visits per user; it only decides how users are split, never which pairs are produced. With
+    ``lookback_hours`` (1 or more) only visits at most so long before the order count.
     """
+    if lookback_hours is not None and lookback_hours < 1:
+        raise ValueError(f"lookback_hours must be 1 or more, got {lookback_hours}")
     counted = hot_source if hot_source is not None else sessions
     hot = F.broadcast(hot_users(counted.select("user_id"), rows_per_split, max_hot_users))
     s_extra = [c for c in keep if c in sessions.columns and c not in ("user_id",)]
@@ -266,9 +275,15 @@ def pair_journeys(
         & (F.col("session_datetime") < F.col("timestamp"))
     )
     if lookback_hours is not None:
-        cond = cond & (
-            F.col("session_datetime")
-            >= F.col("timestamp") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
+        # Time is cut into slices as long as the lookback. A visit within it lies in the order's
+        # own slice or the one before, so pairs further apart never meet in the join.
+        s = s.withColumn("_s_slice", _time_slice("session_datetime", lookback_hours))
+        own = _time_slice("timestamp", lookback_hours)
+        o = o.select("*", F.explode(F.array(own - 1, own)).alias("_o_slice"))
+        cond = (
+            cond
+            & (F.col("_s_slice") == F.col("_o_slice"))
+            & (F.col("session_datetime") >= F.col("timestamp") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
         )
     joined = o.join(s, cond, "inner")
     extras = [c for c in keep if c not in JOURNEY_COLUMNS]

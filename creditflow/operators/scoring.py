@@ -33,6 +33,8 @@ ANY = "any_session"
 PHASES = ("initializer", "holder", "closer")
 DEFAULT_CONV_TYPE = "test_attribution"
 DEFAULT_IMPRESSION_WEIGHT = 0.5
+#: Phase weights to score with where none were trained.
+GIVEN_WEIGHTS = {"initializer": 0.5, "holder": 0.3, "closer": 0.2}
 
 
 @dataclass(frozen=True)
@@ -185,9 +187,15 @@ def score_journeys(
     *,
     redistribution: dict[str, Redistribution] | None = None,
     impression_weight: float = DEFAULT_IMPRESSION_WEIGHT,
+    keep: tuple[str, ...] = (),
+    by_phase: bool = False,
     **scan_options,
 ) -> DataFrame:
-    """Credit per touch (``conv_id``, ``session_id``, ``ihc``) from the phase model."""
+    """Credit per touch (``conv_id``, ``session_id``, ``ihc``) from the phase model.
+
+    ``by_phase`` puts each phase's own credits before ``ihc``, 0 where the phase is inactive;
+    ``keep`` names journey columns to carry along.
+    """
     settings = redistribution or DEFAULT_REDISTRIBUTION
 
     def logic(df: DataFrame, scan: Scan) -> DataFrame:
@@ -216,7 +224,9 @@ def score_journeys(
         return df.select(
             F.col("conversion_id").alias("conv_id"),
             "session_id",
+            *([(active[p] * F.col(f"_r_{p}")).alias(p) for p in PHASES] if by_phase else []),
             (numerator / denominator).alias("ihc"),
+            *keep,
         )
 
     return per_journey(journeys, logic, **scan_options)

@@ -91,3 +91,38 @@ def test_runs_with_one_output_root_replace_its_credit_table(spark, small_dir):
     current = VersionedTable(spark, f"{root}/attribution_customer_journey", CREDITS).read()
     assert current.count() == whole.count()
     assert current.exceptAll(whole).count() == 0
+
+
+def test_refunds_in_a_busy_minute_count_in_full(spark):
+    """Made-up visits and orders of one user: refunds share minutes with other orders and visits."""
+    visits = [("s0", 0), ("s1", 61), ("s2", 62), ("s3", 185)]
+    buys = [("c0", 30, 100.0), ("c1", 63, -40.0), ("c2", 64, 10.0), ("c3", 119, -90.0), ("c4", 200, None), ("c5", 201, -7.0)]
+    clock = "TIMESTAMP_NTZ'2024-10-01 10:00:00' + make_dt_interval(0, 0, 0, at)"
+    sessions = spark.createDataFrame([("u", "tv", *v) for v in visits], "user_id string, channel_name string, session_id string, at int")
+    sessions = sessions.selectExpr("user_id", "channel_name", "session_id", f"{clock} AS session_datetime", "DATE'2024-10-01' AS session_date")
+    orders = spark.createDataFrame([("u", *b) for b in buys], "user_id string, conv_id string, at int, revenue double")
+    orders = orders.selectExpr("user_id", "conv_id", f"{clock} AS conversion_datetime", "revenue")
+    rows = {r["session_id"]: r["ihc_revenue"] for r in J.equal_share_per_visit(J.positioned_rows(sessions, orders)).collect()}
+    for name, at in visits:
+        shares = [(revenue or 0) / sum(v < bought for _, v in visits) for _, bought, revenue in buys if bought > at]
+        assert rows[name] == pytest.approx(sum(shares))
+
+
+def test_a_lookback_join_pairs_little_more_than_it_keeps(spark):
+    """A made-up year of daily visits and orders of one user: visits beyond the lookback never meet the orders."""
+    day = "TIMESTAMP_NTZ'2024-01-01 12:00:00' + make_dt_interval(CAST(id AS INT), {}, 0, 0)"
+    sessions = spark.range(365).selectExpr(
+        "'u' AS user_id", "'tv' AS channel_name", "CONCAT('s', id) AS session_id", f"{day.format(0)} AS session_datetime",
+        "0 AS impression_interaction", "0 AS holder_engagement", "0 AS closer_engagement",
+    )
+    orders = spark.range(365).selectExpr(
+        "'u' AS user_id", "CONCAT('c', id) AS conv_id", "1 AS conversion", f"{day.format(3)} AS conversion_datetime"
+    )
+    rows = J.pair_journeys(sessions, orders, lookback_hours=48)
+    found = {(int(r["conversion_id"][1:]), int(r["session_id"][1:])) for r in rows.collect()}
+    assert found == {(c, s) for c in range(365) for s in (c, c - 1) if s >= 0}
+    slices = [J._time_slice(at, 48) for at in ("session_datetime", "conversion_datetime")]
+    met = sessions.join(orders, (slices[0] == slices[1]) | (slices[0] == slices[1] - 1)).count()
+    assert met <= 3 * len(found)
+    with pytest.raises(ValueError, match="lookback_hours"):
+        J.pair_journeys(sessions, orders, lookback_hours=0)
