@@ -11,7 +11,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION = ("requested_at", "response_id", "position")
@@ -72,6 +72,52 @@ def credit_upsert(responses: DataFrame) -> DataFrame:
     return latest_credits(versioned_credits(responses)).select("conv_id", "session_id", "ihc")
 
 
+def numbered_credits(versions: DataFrame) -> DataFrame:
+    """The credits that numbered table versions wrote, each tagged with its number for merging.
+
+    A version holds only what it added or changed. Rows without ``ihc`` are no credits, so they
+    never hide an older one.
+    """
+    return versions.where(F.col("ihc").isNotNull()).select(
+        "conv_id", "session_id", "ihc", F.col("version_no").alias("version")
+    )
+
+
+def credit_changes(versions: DataFrame) -> DataFrame:
+    """How much each version moved each credit: ``version_no, conv_id, session_id, change``.
+
+    The change is against the newest credit of the versions before, or 0 where there was none.
+    Credits written again unchanged are left out.
+    """
+    key = ["conv_id", "session_id"]
+    written = numbered_credits(versions).groupBy(*key, "version").agg(F.max("ihc").alias("ihc"))
+    before = F.lag("ihc", 1, 0.0).over(Window.partitionBy(*key).orderBy("version"))
+    changes = written.select(F.col("version").alias("version_no"), *key, (F.col("ihc") - before).alias("change"))
+    return changes.where(F.col("change") != 0)
+
+
+def sound_orders(credits: DataFrame, touches: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``conv_id`` of each order whose credits name its journey exactly, are not negative and sum to 1.
+
+    ``touches`` holds the credits' (conversion_id, session_id) pairs that are journey rows;
+    ``orders`` gives each order's ``journey_len``. Sums may be off by a millionth.
+    """
+    found = touches.select(F.col("conversion_id").alias("conv_id"), "session_id", F.lit(1).alias("_touch"))
+    per_order = (
+        credits.join(found, ["conv_id", "session_id"], "left")
+        .groupBy("conv_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("_touch").alias("_touches"),
+            F.min("ihc").alias("_least"),
+            F.sum("ihc").alias("_sum"),
+        )
+    )
+    whole = (F.col("_rows") == F.col("journey_len")) & (F.col("_touches") == F.col("journey_len"))
+    right = (F.col("_least") >= 0) & (F.abs(F.col("_sum") - 1) <= 1e-6)
+    return orders.join(per_order, "conv_id").where(whole & right).select("conv_id")
+
+
 def scorer_rejects(responses: DataFrame) -> DataFrame:
     """Rejected replies, their error, credit count, and whether a later resend succeeded."""
     later_ok = (

@@ -191,6 +191,23 @@ def equal_share_per_visit(placed: DataFrame) -> DataFrame:
     )
 
 
+def first_and_last_touches(placed: DataFrame) -> DataFrame:
+    """The visits of ``placed`` that orders start or end with: ``channel_name``, ``first``, ``orders``, ``revenue``.
+
+    An order's journey runs from its user's first visit up to the visit whose position is the
+    journey's length, so both are found by position. Orders are counted per user and position
+    before they meet the visits. Null revenue counts as 0.
+    """
+    visits = placed.where(F.col("_kind") == 1).select("user_id", "_pos", "channel_name")
+    sums = F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+    last = placed.where((F.col("_kind") == 0) & (F.col("_pos") > 0)).groupBy("user_id", "_pos").agg(*sums)
+    first = last.groupBy("user_id").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    ends = last.withColumn("first", F.lit(False)).unionByName(
+        first.withColumns({"_pos": F.lit(1).cast("long"), "first": F.lit(True)})
+    )
+    return ends.join(visits, ["user_id", "_pos"]).select("channel_name", "first", "orders", "revenue")
+
+
 def journey_rows_among(claims: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct (conversion_id, session_id) pairs of ``claims`` that are journey rows.
 

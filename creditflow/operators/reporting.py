@@ -15,6 +15,8 @@ de-duplicated by a partial aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from creditflow.functions.numeric import ratio_or_zero, round_half_up, settle
 
 BAND_LOW = 0.0
 BAND_HIGH = 2.0
+#: A cost that moves by no more than this is a rounding difference, not a change.
+COST_STEP = 0.00005
 
 
 def credited_revenue(credits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -163,6 +167,30 @@ def channel_report(
     return report_rows(totals, band=band, cost_once=cost_once)
 
 
+def refreshed(before: DataFrame, report: DataFrame, day: dt.date) -> DataFrame:
+    """The dated report ``before`` brought up to ``report`` on ``day``.
+
+    A row keeps the date on which it first appeared, and that of the last refresh that inserted
+    it or changed its figures (cost by more than ``COST_STEP``). Rows that the report no longer
+    holds are kept unlisted, so that one that returns still has its first date.
+    """
+    key, figures = ["channel_name", "date"], ["cost", "ihc", "ihc_revenue"]
+    old = before.select(*key, *[F.col(name).alias(f"_{name}") for name in before.columns if name not in key])
+    both = report.withColumn("_new", F.lit(True)).join(old, key, "full_outer")
+    new, today = F.col("_new").isNotNull(), F.lit(day)
+    moved = F.abs(F.col("cost") - F.col("_cost")) > COST_STEP
+    for name in ("ihc", "ihc_revenue"):
+        moved = moved | ~F.col(name).eqNullSafe(F.col(f"_{name}"))
+    same = F.coalesce(F.col("_listed"), F.lit(False)) & ~moved
+    return both.select(
+        *key,
+        *[F.when(new, F.col(name)).otherwise(F.col(f"_{name}")).alias(name) for name in figures],
+        F.coalesce("_inserted_date", today).alias("inserted_date"),
+        F.when(new & ~same, today).otherwise(F.col("_updated_date")).alias("updated_date"),
+        new.alias("listed"),
+    )
+
+
 def with_kpis(report: DataFrame) -> DataFrame:
     """Add cost per order and return on ad spend from the already rounded figures."""
     return report.select(

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.labels import ATTRIBUTION_CHANNELS, CLOSING_CHANNELS
@@ -169,6 +169,12 @@ def fit_phase_weights(training: DataFrame, conv_type_id: str = DEFAULT_CONV_TYPE
     return stacked.select(F.lit(conv_type_id).alias("conv_type_id"), "phase", "weight")
 
 
+def weights_table(spark: SparkSession, weights: dict[str, float], conv_type_id: str = DEFAULT_CONV_TYPE) -> DataFrame:
+    """Given phase weights as a model table."""
+    rows = [(conv_type_id, phase, float(weights[phase])) for phase in PHASES]
+    return spark.createDataFrame(rows, "conv_type_id string, phase string, weight double")
+
+
 def weights_from_table(weights: DataFrame, conv_type_id: str = DEFAULT_CONV_TYPE) -> dict[str, float]:
     """The three weights of one conversion type (a three-row model table) as numbers."""
     rows = weights.where(F.col("conv_type_id") == conv_type_id).select("phase", "weight").collect()

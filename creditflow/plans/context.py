@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.operators import cleaning, credits, journeys
 from creditflow.sources import feeds
-from creditflow.sources.storage import new_work_dir
+from creditflow.sources.storage import stored
 
 
 class Inputs:
-    """Typed, validated views of the five feeds in ``data_dir``.
+    """Typed, validated views of the feeds in ``data_dir``.
 
     Every property is a lazy DataFrame; nothing is read until a job runs an action.
     """
@@ -42,6 +42,10 @@ class Inputs:
     def responses(self) -> DataFrame:
         return feeds.read_responses(self.spark, self.data_dir)
 
+    @cached_property
+    def credit_versions(self) -> DataFrame:
+        return feeds.read_credit_versions(self.spark, self.data_dir)
+
     @cached_property
     def sessions(self) -> DataFrame:
         return cleaning.sessions_typed(self.raw_sessions)
@@ -83,9 +87,7 @@ class Inputs:
             o = journeys.exclude_orders(o, self.training)
         rows = journeys.positioned_rows(s, o)
         if materialize:
-            path = new_work_dir(self.spark, "positioned")
-            rows.write.parquet(path)
-            rows = self._materialized[key] = self.spark.read.schema(rows.schema).parquet(path)
+            rows = self._materialized[key] = stored(rows, "positioned")
         return rows
 
     def scoring_input(self, start=None, end=None):

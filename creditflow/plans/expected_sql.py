@@ -443,3 +443,110 @@ SELECT (SELECT count(*) FROM journeys) AS journey_rows,
        (SELECT count(*) FROM to_score) AS rows_to_score,
        (SELECT count(*) FROM stored_credits) AS credit_rows,
        (SELECT count(*) FROM report) AS report_rows"""
+
+# Phase-model credits with weights 0.5, 0.3 and 0.2, redistributed pair by pair as above.
+_GIVEN_WEIGHT_TEMPLATE = """
+, touches AS (
+  SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY session_datetime, session_id) AS pos,
+         CASE WHEN impression_interaction <> 0 THEN 0.5::DOUBLE ELSE 1.0::DOUBLE END AS m
+  FROM to_score {where}
+),
+raw AS (
+  SELECT *, 'initializer' AS phase, 0.5::DOUBLE AS weight, m / pos AS score FROM touches
+  UNION ALL SELECT *, 'holder', 0.3::DOUBLE, CASE WHEN holder_engagement <> 0 THEN m ELSE 0 END FROM touches
+  UNION ALL SELECT *, 'closer', 0.2::DOUBLE, CASE WHEN closer_engagement <> 0 THEN m ELSE 0 END FROM touches
+),
+shares AS (SELECT *, sum(score) OVER (PARTITION BY conversion_id, phase) AS total FROM raw),
+base AS (
+  SELECT conversion_id, session_id, phase, weight, pos, score / total AS credit,
+         CASE phase WHEN 'closer' THEN channel_label IN ('Paid Search Brand', 'Newsletter & Email', 'Performance Max')
+                    ELSE channel_label IN ({labels}) END AS donor
+  FROM shares WHERE total > 0
+),
+pairs AS (
+  SELECT d.conversion_id, d.phase, d.session_id AS donor_id, r.session_id AS receiver_id,
+         d.credit / count(*) OVER (PARTITION BY d.conversion_id, d.phase, d.session_id) AS given
+  FROM base d JOIN base r ON d.conversion_id = r.conversion_id AND d.phase = r.phase AND d.donor AND NOT r.donor
+   AND CASE d.phase WHEN 'initializer' THEN r.pos < d.pos WHEN 'closer' THEN r.pos > d.pos AND r.credit >= 0.1 ELSE true END
+),
+received AS (SELECT conversion_id, phase, receiver_id, sum(given) AS got FROM pairs GROUP BY ALL),
+gave AS (SELECT DISTINCT conversion_id, phase, donor_id FROM pairs),
+given_weights AS (
+  SELECT b.conversion_id AS conv_id, b.session_id,
+         sum(b.weight * (CASE WHEN g.donor_id IS NULL THEN b.credit ELSE 0 END + coalesce(r.got, 0))) / sum(b.weight) AS ihc
+  FROM base b
+  LEFT JOIN gave g ON g.conversion_id = b.conversion_id AND g.phase = b.phase AND g.donor_id = b.session_id
+  LEFT JOIN received r ON r.conversion_id = b.conversion_id AND r.phase = b.phase AND r.receiver_id = b.session_id
+  GROUP BY 1, 2
+)
+"""
+_GIVEN_WEIGHTS = VALID_INPUTS + _GIVEN_WEIGHT_TEMPLATE.format(where="", labels=_ALL_LABELS)
+
+ATTRIBUTION_SCORING_FIXED_WEIGHTS = _GIVEN_WEIGHTS + "SELECT conv_id, session_id, ihc FROM given_weights"
+
+ATTRIBUTION_RUN_REPLACE = VALID_INPUTS + _GIVEN_WEIGHT_TEMPLATE.format(
+    where="""WHERE conv_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
+    AND session_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'""",
+    labels=_ALL_LABELS,
+) + "SELECT conv_id, session_id, ihc FROM given_weights"
+
+CREDIT_TABLE_COMPACTION = """
+SELECT conv_id, session_id, arg_max(ihc, version_no) AS ihc
+FROM credit_versions WHERE ihc IS NOT NULL GROUP BY conv_id, session_id"""
+
+CREDIT_CHANGE_HISTORY = VALID_INPUTS + """
+, written AS (SELECT DISTINCT version_no, conv_id, session_id, ihc FROM credit_versions WHERE ihc IS NOT NULL),
+moves AS (
+  SELECT w.version_no, w.session_id, w.conv_id, w.ihc - coalesce((
+    SELECT arg_max(o.ihc, o.version_no) FROM written o
+    WHERE o.conv_id = w.conv_id AND o.session_id = w.session_id AND o.version_no < w.version_no), 0) AS change
+  FROM written w
+)
+SELECT m.version_no, s.channel_name, count(*) AS credits,
+       coalesce(sum(change) FILTER (WHERE change > 0), 0) AS ihc_up,
+       coalesce(-sum(change) FILTER (WHERE change < 0), 0) AS ihc_down,
+       coalesce(sum(change * o.revenue) FILTER (WHERE change * o.revenue > 0), 0) AS revenue_up,
+       coalesce(-sum(change * o.revenue) FILTER (WHERE change * o.revenue < 0), 0) AS revenue_down
+FROM moves m LEFT JOIN valid_sessions s USING (session_id) LEFT JOIN valid_orders o ON o.conv_id = m.conv_id
+WHERE change <> 0 GROUP BY 1, 2"""
+
+CREDIT_TABLE_REPAIR = _GIVEN_WEIGHTS + """
+, expected AS (SELECT conversion_id AS conv_id, count(*) AS touches FROM to_score GROUP BY 1),
+judged AS (
+  SELECT c.conv_id, count(*) AS credits, count(j.session_id) AS found, min(c.ihc) AS least, sum(c.ihc) AS total
+  FROM stored_credits c LEFT JOIN to_score j ON j.conversion_id = c.conv_id AND j.session_id = c.session_id GROUP BY 1
+),
+sound AS (
+  SELECT conv_id FROM expected JOIN judged USING (conv_id)
+  WHERE credits = touches AND found = touches AND least >= 0 AND abs(total - 1) <= 1e-6
+)
+SELECT conv_id, session_id, ihc, false AS rescored FROM stored_credits WHERE conv_id IN (SELECT conv_id FROM sound)
+UNION ALL
+SELECT conv_id, session_id, ihc, true FROM given_weights WHERE conv_id NOT IN (SELECT conv_id FROM sound)"""
+
+SCHEDULED_REPORT_REFRESH = f"""
+WITH one AS ({CHANNEL_REPORT.replace("r.status_code = 200", "r.status_code = 200 AND r.requested_at < TIMESTAMP '2024-12-06'")}),
+two AS ({CHANNEL_REPORT})
+SELECT two.*,
+       CASE WHEN one.date IS NULL THEN DATE '2024-12-06' ELSE DATE '2024-12-05' END AS inserted_date,
+       CASE WHEN one.date IS NOT NULL AND one.ihc = two.ihc AND one.ihc_revenue = two.ihc_revenue
+                 AND abs(one.cost - two.cost) <= 0.00005
+            THEN DATE '2024-12-05' ELSE DATE '2024-12-06' END AS updated_date
+FROM two LEFT JOIN one ON one.channel_name = two.channel_name AND one.date = two.date"""
+
+ATTRIBUTION_MODEL_COMPARISON = _GIVEN_WEIGHTS + """
+, credited AS (
+  SELECT t.channel_label, coalesce(o.revenue, 0) AS revenue,
+         CAST(t.pos = 1 AS INT) AS first_touch,
+         CAST(t.pos = count(*) OVER (PARTITION BY t.conversion_id) AS INT) AS last_touch,
+         1.0 / count(*) OVER (PARTITION BY t.conversion_id) AS equal_share,
+         g.ihc AS phase_model
+  FROM touches t JOIN given_weights g ON g.conv_id = t.conversion_id AND g.session_id = t.session_id
+  JOIN valid_orders o ON o.conv_id = t.conversion_id
+)
+SELECT channel_label,
+       CAST(sum(first_touch) AS DOUBLE) AS first_touch_orders, CAST(sum(last_touch) AS DOUBLE) AS last_touch_orders,
+       sum(equal_share) AS equal_share_orders, sum(phase_model) AS phase_model_orders,
+       sum(first_touch * revenue) AS first_touch_revenue, sum(last_touch * revenue) AS last_touch_revenue,
+       sum(equal_share * revenue) AS equal_share_revenue, sum(phase_model * revenue) AS phase_model_revenue
+FROM credited GROUP BY channel_label"""

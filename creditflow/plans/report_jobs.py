@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditflow.operators import credits as C
+from creditflow.operators import journeys as J
 from creditflow.operators import reporting as R
+from creditflow.operators import scoring
 from creditflow.operators.journeys import equal_share_per_visit
 from creditflow.plans.context import Inputs
 from creditflow.sources.exports import write_csv_report
-from creditflow.sources.schemas import CHANNEL_REPORT
+from creditflow.sources.schemas import CHANNEL_REPORT, DATED_REPORT
 from creditflow.sources.storage import VersionedTable, new_work_dir
 
 
@@ -46,6 +52,81 @@ def channel_report(spark: SparkSession, data_dir: str, table_root: str | None =
     return publish_report(spark, report, table_root)
 
 
+class DatedReport:
+    """A channel report table that remembers when each row was inserted and last updated."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, root, DATED_REPORT)
+
+    def refresh(self, report: DataFrame, day: dt.date) -> None:
+        """Bring the table up to ``report`` in one publish; days may repeat but not go back."""
+        self.table.create_if_absent()
+        before = self.table.read()
+        last = before.agg(F.max("updated_date")).first()[0]
+        if last and day < last:
+            raise ValueError(f"the report was refreshed on {last}, after {day}")
+        self.table.publish(R.refreshed(before, report, day))
+
+    def read(self) -> DataFrame:
+        """The rows of the newest report, with their dates."""
+        return self.table.read().where("listed").drop("listed")
+
+
+def scheduled_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    days: tuple[dt.date, ...] = (dt.date(2024, 12, 5), dt.date(2024, 12, 6)),
+    table_root: str | None = None,
+) -> DataFrame:
+    """Refresh the dated channel report once for each of ``days`` and return it.
+
+    Every refresh knows the scorer replies to requests sent up to the end of its day; the last
+    one knows all.
+    """
+    inputs = Inputs(spark, data_dir)
+    history = DatedReport(spark, table_root or new_work_dir(spark, "dated_report"))
+    for day in days:
+        known = inputs.responses
+        if day != days[-1]:
+            known = known.where(F.col("requested_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        history.refresh(R.channel_report(inputs.sessions, C.credit_upsert(known), inputs.orders, inputs.costs), day)
+    return history.read()
+
+
+def attribution_model_comparison(
+    spark: SparkSession, data_dir: str, weights: dict[str, float] = scoring.GIVEN_WEIGHTS
+) -> DataFrame:
+    """How four ways of giving credit divide the same orders and revenue among channels.
+
+    Only the phase model looks at whole journeys; the other three follow from positions on
+    users' time lines.
+    """
+    inputs = Inputs(spark, data_dir)
+    placed = inputs.positioned_rows(holdout=True, materialize=True)
+    ends = J.first_and_last_touches(placed)
+    shared = equal_share_per_visit(placed).where("credit_rows > 0")
+    visits, orders = inputs.positioned(holdout=True, materialize=True)
+    journeys = J.pair_journeys(visits, orders, keep=("touch_pos", "journey_len", "revenue"))
+    phases = scoring.score_journeys(journeys, weights, keep=("channel_label", "revenue"), lengths=orders)
+    revenue = F.col("ihc") * F.coalesce("revenue", F.lit(0.0))
+    ways = {
+        "first_touch": ends.where("first").select("channel_name", "orders", "revenue"),
+        "last_touch": ends.where("NOT first").select("channel_name", "orders", "revenue"),
+        "equal_share": shared.select("channel_name", "ihc", "ihc_revenue"),
+        "phase_model": phases.select("channel_label", "ihc", revenue),
+    }
+    rows = None
+    for way, credits in ways.items():
+        credits = credits.toDF("channel_label", "orders", "revenue").withColumn("way", F.lit(way))
+        rows = credits if rows is None else rows.union(credits)
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("way") == way, F.col(value).cast("double"))), F.lit(0.0)).alias(f"{way}_{value}")
+        for value in ("orders", "revenue")
+        for way in ways
+    ]
+    return rows.groupBy("channel_label").agg(*sums)
+
+
 def channel_report_unbanded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel report keeping every channel-day (no credit band)."""
     return R.channel_report(*_stored(Inputs(spark, data_dir)), band=None)

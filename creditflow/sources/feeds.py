@@ -1,4 +1,4 @@
-"""Readers for the five input feeds.
+"""Readers for the six input feeds.
 
 Every feed is read with its explicit schema, so ids stay text and no inference pass runs over
 the data. ``data_dir`` holds one Parquet dataset per feed, named ``<feed>.parquet``.
@@ -40,6 +40,10 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "scorer_responses")
 
 
+def read_credit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, data_dir, "credit_versions")
+
+
 def read_training_file(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
     """Read a training file written as JSON records, ids kept as text.
 

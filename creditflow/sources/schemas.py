@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -80,12 +81,22 @@ SCORER_RESPONSES = StructType(
     ]
 )
 
+CREDIT_VERSIONS = StructType(
+    [
+        StructField("version_no", LongType()),
+        StructField("conv_id", StringType()),
+        StructField("session_id", StringType()),
+        StructField("ihc", DoubleType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "session_sources": SESSION_SOURCES,
     "conversions": CONVERSIONS,
     "session_costs": SESSION_COSTS,
     "training_journeys": TRAINING_JOURNEYS,
     "scorer_responses": SCORER_RESPONSES,
+    "credit_versions": CREDIT_VERSIONS,
 }
 
 JOURNEY_COLUMNS = (
@@ -119,3 +130,13 @@ CHANNEL_REPORT = StructType(
         StructField("ihc_revenue", DoubleType()),
     ]
 )
+
+# A report row's history; ``listed`` is false once the newest report no longer holds the row.
+DATED_REPORT = StructType(
+    [
+        *CHANNEL_REPORT.fields,
+        StructField("inserted_date", DateType()),
+        StructField("updated_date", DateType()),
+        StructField("listed", BooleanType()),
+    ]
+)

@@ -58,6 +58,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/creditflow/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back, for results that are used several times."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A table published as complete numbered versions under ``root``."""
 

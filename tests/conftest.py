@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ("session_sources", "conversions", "session_costs", "training_journeys", "scorer_responses")
+FEEDS = ("session_sources", "conversions", "session_costs", "training_journeys", "scorer_responses", "credit_versions")
 
 
 def data_root() -> str:

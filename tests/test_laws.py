@@ -246,7 +246,7 @@ def test_run_with_failing_scorer_publishes_nothing(spark, small_dir):
     base = new_work_dir(spark, "test_failing_run")
     with pytest.raises(run.ScoringFailed) as info:
         run.run_attribution(
-            spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=500, scorer=failing)
+            spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(rows_per_shard=500, scorer=failing, scorer_version="1")
         )
     assert spark.read.parquet(info.value.rejects_path).where("error IS NOT NULL").count() > 0
     assert not VersionedTable(spark, f"{base}/out/attribution_customer_journey").exists()
@@ -258,7 +258,7 @@ def test_run_with_equal_share_scorer_matches_equal_share_credits(spark, small_di
     base = new_work_dir(spark, "test_scorer_run")
     result = run.run_attribution(
         spark, small_dir, f"{base}/state", f"{base}/out",
-        run.RunSettings(rows_per_shard=500, scorer=batching.equal_share_scorer),
+        run.RunSettings(rows_per_shard=500, scorer=batching.equal_share_scorer, scorer_version="1"),
     )
     got = result.credits.toPandas()
     want = duck(small_dir).execute(R.EQUAL_SHARE_CREDITS).df()
