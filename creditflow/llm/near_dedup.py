@@ -6,8 +6,9 @@ that share a band meet in a bucket. Small buckets pair all members. In a large b
 member is paired with the member that large buckets agree on most, the text that the others
 were copied from, so pairs grow in proportion to members. Signatures sift the pairs, full sets
 confirm them, and star steps join the links into components. Members of large buckets that are
-still apart then meet once more by finer keys, and what is apart even then is dealt out by further
-minima and paired in full.
+still apart then meet once more by finer keys. What is apart even then is dealt out by further
+minima, and there the join itself compares sketches of the sets, so it gives only pairs that are
+nearly alike enough, however many texts have a source in common.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ BANDS, ROWS = 25, 5
 SMALL_BUCKET = 12
 #: Minima in a band of the last look, the share of wanted pairs that it may miss, and members of a bucket in one task.
 FINE_ROWS, MISSED, PART = 15, 1e-5, 4096
+#: A sketch holds one bit of each of so many minima, 64 to a column.
+SKETCH = 1792
+SKETCH_COLUMNS = [f"bits{k}" for k in range(SKETCH // 64)]
 
 _random = np.random.default_rng(20240917)
 FACTORS = (_random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -201,9 +205,19 @@ def _fine_keys(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Rec
     factors = (drawn.integers(0, 2**31, bands * FINE_ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
     terms = drawn.integers(0, 2**32, bands * FINE_ROWS, dtype=np.uint32)
     for batch in slices(batches):
-        keys = [_band_keys(_minima(shingles, factors, terms), bands) for shingles in shingle_sets(batch.column("text"))]
+        minima = [_minima(shingles, factors, terms) for shingles in shingle_sets(batch.column("text"))]
+        keys = [_band_keys(low, bands) for low in minima]
+        bits = np.array([(low[:SKETCH] * np.uint32(GOLDEN >> np.uint64(32) | np.uint64(1))) >> np.uint32(31) for low in minima])
+        sketches = np.packbits(bits.reshape(-1, SKETCH).astype(np.uint8), axis=1).view(np.int64)
         columns = [batch.column("id"), batch.column("component"), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, names=["id", "component", "keys"])
+        columns += [pa.array(np.ascontiguousarray(column)) for column in sketches.T]
+        yield pa.record_batch(columns, names=["id", "component", "keys", *SKETCH_COLUMNS])
+
+
+def _most_different_bits(percent: int) -> float:
+    """Bits in which the sketches of sets ``percent`` % alike differ at most: 4.5 standard deviations above their mean."""
+    differs = (1 - percent / 100) / 2
+    return SKETCH * differs + 4.5 * math.sqrt(SKETCH * differs * (1 - differs))
 
 
 def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +225,8 @@ def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent
 
     The members of buckets that hold several components are dealt out anew by longer bands of
     further minima, which texts that only have a source in common seldom share. There every
-    member meets all members of other components, whatever the size of the bucket.
+    member is compared with all members of other components, whatever the size of the bucket;
+    pairs whose sketches differ too much do not leave the join.
     """
     named = stars.select("key", "id").join(components, F.col("id") == F.col("node"), "left")
     named = saved(named.select("key", "id", F.coalesce("component", "id").alias("component")), "stars")
@@ -219,8 +234,9 @@ def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent
     apart = named.join(mixed, "key", "left_semi").select("id", "component").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(apart, "id").select("id", "component", "text")
     bands = _fine_bands(percent)
-    keys = texts.repartition("id").mapInArrow(lambda batches: _fine_keys(batches, bands), "id long, component long, keys array<long>")
-    keys = saved(keys, "fine-keys").select(F.explode("keys").alias("key"), "id", "component").distinct()
+    schema = "id long, component long, keys array<long>, " + ", ".join(f"{name} long" for name in SKETCH_COLUMNS)
+    keys = texts.repartition("id").mapInArrow(lambda batches: _fine_keys(batches, bands), schema)
+    keys = saved(keys.dropDuplicates(["id"]), "fine-keys").select(F.explode("keys").alias("key"), "id", "component", *SKETCH_COLUMNS)
     parts = keys.groupBy("key", "component").agg(F.count("*").alias("members"))
     sizes = parts.groupBy("key").agg(
         F.sum("members").alias("size"), F.count("*").alias("parts"), F.max_by("component", F.struct("members", "component")).alias("main")
@@ -229,8 +245,12 @@ def _remaining(docs: DataFrame, stars: DataFrame, components: DataFrame, percent
     tasks = F.ceil(F.col("size") / PART)
     rest = shared.where("component != main").withColumn("task", F.explode(F.sequence(F.lit(1).cast("long"), tasks)))
     every = shared.withColumn("task", F.pmod(F.xxhash64("id"), tasks) + 1)
-    both = rest.alias("l").join(every.alias("r"), ["key", "task"])
-    return _ordered(both.where("l.component != r.component AND (l.id < r.id OR r.component = r.main)").select("l.id", "r.id"))
+    differing = " + ".join(f"bit_count(l.{name} ^ r.{name})" for name in SKETCH_COLUMNS)
+    near = F.expr(
+        "l.key = r.key AND l.task = r.task AND l.component != r.component AND (l.id < r.id OR r.component = r.main)"
+        f" AND {differing} <= {_most_different_bits(percent)}"
+    )
+    return _ordered(rest.alias("l").join(every.alias("r"), near).select("l.id", "r.id"))
 
 
 def _least_agreement(percent: int) -> float:

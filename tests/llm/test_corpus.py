@@ -101,6 +101,26 @@ def test_near_dedup_pairs_what_leaders_leave_apart(spark, monkeypatch):
     assert found == {k: k if k < 300 else k - 300 for k in range(len(family))}
 
 
+def test_last_look_gives_the_alike_and_few_others(spark):
+    """A made-up family in one bucket: copies of one text with words of their own, all some 70% alike, and planted pairs."""
+    rng = random.Random(6)
+    source = [f"s{k}" for k in range(300)]
+
+    def copy(words, changes):
+        return [rng.random() if at in changes else word for at, word in enumerate(words)]
+
+    family = [copy(source, rng.sample(range(300), 6)) for _ in range(600)]
+    family += [copy(words, [rng.randrange(300)]) for words in family[:50]]
+    docs = spark.createDataFrame([(k, " ".join(map(str, words))) for k, words in enumerate(family)], "doc_id long, text string")
+    stars = docs.select(F.lit(1).alias("key"), F.col("doc_id").alias("id"))
+    apart = docs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    found = {(r["a"], r["b"]) for r in near_dedup._remaining(docs, stars, apart, 85).collect()}
+    sets = [{tuple(words[at : at + 5]) for at in range(296)} for words in family]
+    alike = {(a, b) for b in range(650) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert {(k, 600 + k) for k in range(50)} <= alike <= found
+    assert len(found) < 20 * len(family) < len(family) ** 2 / 20
+
+
 def test_bpe_round_trip(docs, texts):
     vocabulary = read_vocabulary()
     rows = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()}
