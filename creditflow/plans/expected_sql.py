@@ -550,3 +550,9 @@ SELECT channel_label,
        sum(first_touch * revenue) AS first_touch_revenue, sum(last_touch * revenue) AS last_touch_revenue,
        sum(equal_share * revenue) AS equal_share_revenue, sum(phase_model * revenue) AS phase_model_revenue
 FROM credited GROUP BY channel_label"""
+
+ATTRIBUTION_SCORING_RETRIES = VALID_INPUTS + """
+, counted AS (SELECT conversion_id, session_id, count(*) OVER (PARTITION BY conversion_id) AS touches FROM to_score)
+SELECT conversion_id AS conv_id, session_id, CASE WHEN touches % 4 < 3 THEN 1.0 / touches END AS ihc,
+       CAST(least(touches % 4 + 1, 3) AS INTEGER) AS attempts
+FROM counted"""

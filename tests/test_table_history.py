@@ -141,6 +141,29 @@ def test_phases_of_a_stored_model_blend_by_its_weights(spark, small_dir):
     assert (rows["ihc"] - blend).abs().max() < 1e-9
 
 
+def test_only_orders_turned_away_are_sent_again(spark, small_dir):
+    """A made-up outage: the first round fails as a whole for some calls, and one order never gets all its credits."""
+    inputs = Inputs(spark, small_dir)
+    _, orders = inputs.positioned(holdout=True, materialize=True)
+    stubborn = orders.where("journey_len > 1").agg(F.min("conv_id")).first()[0]
+
+    def scorer(journeys):
+        if journeys["attempt"].iloc[0] == 1 and journeys["conversion_id"].iloc[0] > "ord_8":
+            raise RuntimeError("made-up outage")
+        scored = batching.equal_share_scorer(journeys)
+        return scored[(scored["conversion_id"] != stubborn) | scored["conversion_id"].duplicated()]
+
+    scores = scoring_jobs.score_with_retries(inputs, scorer)
+    assert [r["conv_id"] for r in scores.rejects.collect()] == [stubborn]
+    sent = scores.attempts.groupBy("conv_id").agg(
+        F.count("*").alias("times"), F.max("attempt").alias("last"), F.count_if("accepted").alias("accepted")
+    )
+    assert sent.count() == orders.where("journey_len > 0").count()
+    assert sent.where(f"times != last OR accepted != IF(conv_id = '{stubborn}', 0, 1)").isEmpty()
+    assert {r["error"] for r in scores.attempts.where("NOT accepted").collect()} == {"RuntimeError: made-up outage", "credits are missing"}
+    assert scores.credits.agg(F.sum("ihc")).first()[0] == pytest.approx(sent.count() - 1)
+
+
 @pytest.mark.parametrize(
     "change", [{"scorer_version": "2"}, {"rows_per_shard": 7}, {"weights": {"initializer": 1, "holder": 0, "closer": 0}}]
 )
