@@ -149,6 +149,24 @@ def positioned_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return _along_timeline(both, {"_pos": F.col("_kind")})
 
 
+def marked_rows(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`positioned_rows` with a ``mark`` that changes when any row of an order's journey does.
+
+    It adds up hashes of the visits before the order, so no journeys are built to compare them.
+    """
+    both = sessions.withColumn("_kind", F.lit(1)).unionByName(
+        orders.withColumn("_kind", F.lit(0)), allowMissingColumns=True
+    )
+    seen = ("session_id", "channel_name", "impression_interaction", "holder_engagement", "closer_engagement", "session_datetime")
+    row, visit = F.xxhash64(*seen), F.col("_kind") == 1
+    # Halves of the hash, so that sums over billions of visits stay in range.
+    halves = {"_low": row.bitwiseAND(0x7FFFFFFF), "_high": F.shiftrightunsigned(row, 33)}
+    values = {name: F.when(visit, half).otherwise(F.lit(0)) for name, half in halves.items()}
+    rows = _along_timeline(both, {"_pos": F.col("_kind"), **values})
+    mark = F.xxhash64("_pos", "_low", "_high", "conversion", "conversion_datetime")
+    return rows.withColumn("mark", F.when(~visit, mark)).drop("_low", "_high")
+
+
 def split_positions(
     placed: DataFrame, session_columns: list[str], order_columns: list[str]
 ) -> tuple[DataFrame, DataFrame]:

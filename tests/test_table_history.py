@@ -12,6 +12,7 @@ from creditflow.operators import journeys as J
 from creditflow.plans import attribution_run as run
 from creditflow.plans import credit_jobs, report_jobs, scoring_jobs
 from creditflow.plans.context import Inputs
+from creditflow.plans.incremental_run import update_attribution
 from creditflow.sources.storage import VersionedTable, new_work_dir
 from pyspark.sql.types import LongType
 
@@ -176,3 +177,23 @@ def test_a_run_is_only_finished_as_it_began(spark, small_dir, change):
         run.run_attribution(spark, small_dir, f"{base}/state", f"{base}/out", run.RunSettings(**(began | change)))
     with pytest.raises(ValueError, match="scorer_version"):
         run.RunSettings(scorer=batching.equal_share_scorer)
+
+
+def test_after_one_new_visit_only_its_users_later_orders_are_scored_again(spark, small_dir, monkeypatch):
+    root = new_work_dir(spark, "test_incremental")
+    everything = Inputs(spark, small_dir)
+    visits, orders = everything.positioned(holdout=True, materialize=True)
+    late = visits.join(orders.where("journey_len > 2"), "user_id").where("touch_pos = 2").agg(F.min("session_id")).first()[0]
+    first = Inputs(spark, small_dir)
+    first.raw_sessions = first.raw_sessions.where(F.col("session_id") != late)
+    update_attribution(first, root)
+    second = update_attribution(everything, root)
+    touched = {r["conv_id"] for r in second.where(F.col("session_id") == late).collect()}
+    assert touched and {r["conv_id"] for r in second.where("scored_in = 2").collect()} == touched
+    anew = scoring_jobs.attribution_scoring_fixed_weights(spark, small_dir)
+    both = second.join(anew.withColumnRenamed("ihc", "wanted"), ["conv_id", "session_id"], "full_outer")
+    assert both.where("ihc IS NULL OR wanted IS NULL OR abs(ihc - wanted) > 1e-9").isEmpty()
+    built, pair = [], J.pair_journeys
+    monkeypatch.setattr(J, "pair_journeys", lambda visits, orders, **options: built.append(orders) or pair(visits, orders, **options))
+    third = update_attribution(everything, root)
+    assert built[0].isEmpty() and third.exceptAll(second).isEmpty() and third.count() == second.count()
