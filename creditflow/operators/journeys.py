@@ -209,6 +209,26 @@ def equal_share_per_visit(placed: DataFrame) -> DataFrame:
     )
 
 
+def order_paths(placed: DataFrame) -> DataFrame:
+    """The orders of ``placed`` with the channels that led to them: ``path``, ``revenue`` and ``seconds``.
+
+    A path names each channel once, in the order of first touches. An order's journey begins
+    with its user's first visit, so its path is the user's list of new channels as far as the
+    journey goes, and ``seconds`` runs from that visit to the order. No journeys are built.
+    """
+    visits = placed.where(F.col("_kind") == 1).groupBy("user_id", "channel_name")
+    steps = visits.agg(F.min("_pos").alias("at"), F.min("session_datetime").alias("seen")).groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("at", "channel_name"))).alias("steps"), F.min("seen").alias("start")
+    )
+    orders = placed.where((F.col("_kind") == 0) & (F.col("_pos") > 0)).select("user_id", "_pos", "conversion_datetime", "revenue")
+    walked = F.filter("steps", lambda step: step["at"] <= F.col("_pos"))
+    return orders.join(steps, "user_id").select(
+        F.array_join(F.transform(walked, lambda step: step["channel_name"]), " > ").alias("path"),
+        "revenue",
+        F.expr("timestampdiff(SECOND, start, conversion_datetime)").alias("seconds"),
+    )
+
+
 def first_and_last_touches(placed: DataFrame) -> DataFrame:
     """The visits of ``placed`` that orders start or end with: ``channel_name``, ``first``, ``orders``, ``revenue``.
 

@@ -556,3 +556,19 @@ ATTRIBUTION_SCORING_RETRIES = VALID_INPUTS + """
 SELECT conversion_id AS conv_id, session_id, CASE WHEN touches % 4 < 3 THEN 1.0 / touches END AS ihc,
        CAST(least(touches % 4 + 1, 3) AS INTEGER) AS attempts
 FROM counted"""
+
+CONVERSION_PATHS = VALID_INPUTS + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY session_datetime, session_id) AS pos FROM journeys
+),
+steps AS (
+  SELECT conversion_id, channel_label, min(pos) AS pos, min(session_datetime) AS seen, any_value("timestamp") AS bought
+  FROM numbered GROUP BY conversion_id, channel_label
+),
+paths AS (
+  SELECT conversion_id, string_agg(channel_label, ' > ' ORDER BY pos) AS path,
+         epoch(max(bought) - min(seen)) / 86400 AS days
+  FROM steps GROUP BY conversion_id
+)
+SELECT path, count(*) AS orders, coalesce(sum(revenue), 0) AS revenue, avg(days) AS mean_days
+FROM paths JOIN valid_orders ON conv_id = conversion_id GROUP BY path"""

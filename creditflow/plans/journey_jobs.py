@@ -106,6 +106,16 @@ def approx_journey_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return sketches.journey_length_quantiles(order_lengths(Inputs(spark, data_dir)))
 
 
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of channels that lead to orders, with the orders, revenue and mean days to order of each."""
+    paths = J.order_paths(Inputs(spark, data_dir).positioned_rows(materialize=True))
+    return paths.groupBy("path").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        (F.avg("seconds") / 86400).alias("mean_days"),
+    )
+
+
 def journey_population(inputs: Inputs) -> DataFrame:
     """Distinct ids of orders that have a journey (no bounds, nothing held out)."""
     orders = order_lengths(inputs)
