@@ -38,43 +38,39 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _numbered(docs: DataFrame, nulls_first: bool = False) -> DataFrame:
-    """``docs`` with a number ``_row`` that orders them by doc_id and that no two rows share.
+    """(doc_id, text, given): each row of ``docs`` as ``given``, under a number that orders them by doc_id.
 
-    That is the doc_id itself, unless some are null or repeated; then the rows are sorted and
-    written with their numbers.
+    No two rows share a number. It is the doc_id itself, unless some are null or repeated; then
+    the rows are sorted and written with their numbers.
     """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("given"))
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return rows
     by_id = F.col("doc_id").asc_nulls_first() if nulls_first else F.col("doc_id").asc_nulls_last()
-    rows = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(by_id, "_at").drop("_at")
-    return saved(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+    rows = rows.withColumn("at", F.monotonically_increasing_id()).orderBy(by_id, "at")
+    return saved(rows.select(F.monotonically_increasing_id().alias("doc_id"), "text", "given"), "numbered")
 
 
 def _kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return rows.join(verdicts.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    return rows.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select("given.*")
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     index = DigestIndex(spark, new_work_dir(spark, "digest-index"))
     rows = _numbered(docs, nulls_first=True)
-    return _kept(rows, deduplicate(_by_row(rows), index, "documents")).select(*docs.columns)
+    return _kept(rows, deduplicate(rows.select("doc_id", "text"), index, "documents"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = _numbered(docs)
-    return _kept(rows, near_duplicate_groups(_by_row(rows), percent=ALIKE)).select(*docs.columns)
+    return _kept(rows, near_duplicate_groups(rows.select("doc_id", "text"), percent=ALIKE))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = _numbered(docs).withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.col("_row")).drop("_row")
-    cut = without_repeats(rows, carry=True).where("n_removed = 0 OR kept != ''")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
-    cut = cut.select("carried.*", text.alias("_left"))
-    return cut.withColumns({"text": F.col("_left"), "doc_id": F.col("_id")}).select(*docs.columns)
+    cut = without_repeats(_numbered(docs), carry=True).where("n_removed = 0 OR kept != ''")
+    given = F.col("carried.given")
+    left = F.when(F.col("n_removed") > 0, given.withField("text", F.col("kept"))).otherwise(given)
+    return cut.select(left.alias("left")).select("left.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,19 @@ def test_stages_keep_one_row_of_each_text_whatever_its_doc_id(spark):
     assert sorted(((r["doc_id"], r["text"]) for r in near.collect()), key=str) == sorted(left, key=str)
 
 
+def test_columns_of_any_name_pass_through_all_stages(spark):
+    names = ["_row", "_at", "at", "given", "kept", "count", "component_id", "key"]
+    texts = [" ".join(_words(name, 40)) for name in ("a", "b", "b")]
+    for ids in ([1, 2, 3], [1, None, None]):
+        rows = [(doc_id, text, "s", *names) for doc_id, text in zip(ids, texts)]
+        docs = spark.createDataFrame(rows, ", ".join([SCHEMA, *(f"{name} string" for name in names)]))
+        for stage in (corpus_pipeline.without_exact_duplicates, corpus_pipeline.without_near_duplicates, corpus_pipeline.without_repeated_passages):
+            left = stage(spark, docs, "")
+            assert left.columns == docs.columns
+            assert sorted(r["text"] for r in left.collect()) == texts[:2]
+            assert {tuple(r)[3:] for r in left.collect()} == {tuple(names)}
+
+
 def test_passages_repeated_under_one_doc_id_are_cut(spark):
     passage, a, b = (" ".join(_words(name, 20)) for name in "pab")
     for doc_id in (None, 7):
