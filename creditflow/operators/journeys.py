@@ -229,6 +229,39 @@ def order_paths(placed: DataFrame) -> DataFrame:
     )
 
 
+def path_steps(placed: DataFrame) -> DataFrame:
+    """The steps of all customer paths, counted: ``step_from``, ``step_to``, ``won``, ``steps``, ``revenue``.
+
+    The channels of an order's journey are one path, won if the order is a conversion. A user
+    whose visits lead to no order has one lost path of all visits. ``step_from`` is null where
+    paths start and ``step_to`` where they end; ``revenue`` is that of the orders that end there.
+    A journey begins with its user's first visit, so a visit is reached by as many paths as end
+    after it, and no journeys are built.
+    """
+    visit = F.col("_kind") == 1
+    users = placed.groupBy("user_id").agg(
+        F.max(F.when(visit, F.col("_pos"))).alias("_visits"),
+        F.coalesce(F.max(F.when(~visit, F.col("_pos"))), F.lit(0)).alias("_longest"),
+        F.max("session_datetime").alias("_seen"),
+    )
+    aimless = users.where("_visits > 0 AND _longest = 0").selectExpr(
+        "user_id", "0 AS _kind", "_visits AS _pos", "0 AS conversion", "_seen + INTERVAL 1 SECOND AS conversion_datetime"
+    )
+    rows = placed.where(F.col("_pos") > 0).unionByName(aimless, allowMissingColumns=True)
+    reached = _along_timeline(rows, {"steps": 1 - F.col("_kind")}, backwards=True).where(visit & (F.col("steps") > 0))
+    inner = reached.select(
+        "user_id", (F.col("_pos") - 1).alias("_pos"), F.col("channel_name").alias("step_to"), F.lit(False).alias("won"), "steps"
+    )
+    ends = rows.where(~visit).groupBy("user_id", "_pos", (F.col("conversion") == 1).alias("won")).agg(
+        F.count(F.lit(1)).alias("steps"), F.sum("revenue").alias("revenue")
+    )
+    origins = placed.where(visit).select("user_id", "_pos", F.col("channel_name").alias("step_from"))
+    steps = inner.unionByName(ends, allowMissingColumns=True).join(origins, ["user_id", "_pos"], "left")
+    return steps.groupBy("step_from", "step_to", "won").agg(
+        F.sum("steps").alias("steps"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+    )
+
+
 def first_and_last_touches(placed: DataFrame) -> DataFrame:
     """The visits of ``placed`` that orders start or end with: ``channel_name``, ``first``, ``orders``, ``revenue``.
 

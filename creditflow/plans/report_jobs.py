@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditflow.operators import credits as C
 from creditflow.operators import journeys as J
 from creditflow.operators import reporting as R
-from creditflow.operators import scoring
+from creditflow.operators import removal, scoring
 from creditflow.operators.journeys import equal_share_per_visit
 from creditflow.plans.context import Inputs
 from creditflow.sources.exports import write_csv_report
@@ -127,6 +127,11 @@ def attribution_model_comparison(
     return rows.groupBy("channel_label").agg(*sums)
 
 
+def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won orders and their revenue divided among channels by how many orders each one's removal would cost."""
+    return removal.removal_effects(J.path_steps(Inputs(spark, data_dir).positioned_rows(materialize=True)))
+
+
 def channel_report_unbanded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel report keeping every channel-day (no credit band)."""
     return R.channel_report(*_stored(Inputs(spark, data_dir)), band=None)
