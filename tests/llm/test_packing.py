@@ -73,3 +73,7 @@ def test_documents_are_packed_by_given_shares(spark):
     for p in pieces:
         long[p["sequence_id"]] += p["length"] * (p["doc_tokens"] > 1000)
     assert all(abs(long[sequence] - 16) < 2 for sequence in range(30))
+
+
+def test_an_empty_table_has_no_pieces(spark):
+    assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string, source string"), read_vocabulary()).isEmpty()
