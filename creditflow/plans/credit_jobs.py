@@ -96,7 +96,7 @@ def repaired_credits(inputs: Inputs, credits: DataFrame) -> DataFrame:
     sound = stored(C.sound_orders(credits, touches, orders), "sound_orders")
     damaged = orders.join(sound, "conv_id", "left_anti")
     journeys = J.pair_journeys(visits, damaged, keep=("touch_pos", "journey_len"))
-    scored = scoring.score_journeys(journeys, scoring.GIVEN_WEIGHTS, lengths=damaged)
+    scored = scoring.score_journeys(journeys, scoring.GIVEN_WEIGHTS, lengths=damaged, visits=visits)
     kept = credits.join(sound, "conv_id", "left_semi").select("conv_id", "session_id", "ihc")
     return kept.withColumn("rescored", F.lit(False)).unionByName(scored.withColumn("rescored", F.lit(True)))
 
