@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creditflow.operators import cleaning, scoring, sequence
 from creditflow.operators import journeys as J
 from creditflow.plans import attribution_run as run
+from creditflow.plans import scoring_jobs
 from creditflow.sources.storage import new_work_dir
 
 
@@ -78,3 +79,10 @@ def test_a_run_validates_the_visits_once(spark, small_dir, monkeypatch):
     run._check_complete(spark, f"{root}/state", result.credits)
     with pytest.raises(run.ScoringFailed):
         run._check_complete(spark, f"{root}/state", rest.unionByName(stray))
+
+
+def test_request_documents_place_visits_once(spark, small_dir, monkeypatch):
+    calls, placed = [], J.positioned_rows
+    monkeypatch.setattr(J, "positioned_rows", lambda *args, **options: calls.append(1) or placed(*args, **options))
+    assert scoring_jobs.scoring_request_documents(spark, small_dir).count() > 0
+    assert len(calls) == 1
