@@ -8,6 +8,7 @@ from creditflow.operators import journeys as J
 from creditflow.plans import attribution_run as run
 from creditflow.plans import scoring_jobs
 from creditflow.sources.storage import new_work_dir
+from creditflow.streaming import jobs as streaming_jobs
 
 
 def feeds(spark):
@@ -86,3 +87,11 @@ def test_request_documents_place_visits_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(J, "positioned_rows", lambda *args, **options: calls.append(1) or placed(*args, **options))
     assert scoring_jobs.scoring_request_documents(spark, small_dir).count() > 0
     assert len(calls) == 1
+
+
+def test_the_streamed_report_builds_no_journeys(spark, small_dir, monkeypatch):
+    def refuse(*args, **options):
+        raise AssertionError("journeys were built")
+
+    monkeypatch.setattr(J, "pair_journeys", refuse)
+    assert streaming_jobs.streaming_equal_share_report(spark, small_dir).count() > 0
