@@ -22,6 +22,7 @@ from creditflow.llm.tokens import assemble, encode_firsts, encode_words, pieces,
 
 BLOCK_BYTES = 12 << 20
 BUCKET_BYTES = 64 << 20
+TEXTS_IN_STEP = 500
 MESSAGES = "block int, bucket int, words binary"
 
 
@@ -66,10 +67,12 @@ def _ask(table: pa.Table, buckets: int) -> pa.Table:
 def _encode(table: pa.Table, vocabulary: bytes) -> pa.Table:
     """Answer each block's list of words with their ids, in the same order."""
     asked = [unpack(message).column("words") for message in table.column("words").to_pylist()]
-    words = pa.chunked_array(asked).dictionary_encode().unify_dictionaries()
-    ids, lengths = encode_words(words.chunk(0).dictionary, vocabulary)
+    ends = np.cumsum([len(words) for words in asked])
+    # As one array, since every chunk would get a dictionary of its own.
+    words = pa.concat_arrays(asked).dictionary_encode()
+    ids, lengths = encode_words(words.dictionary, vocabulary)
     ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(ids))
-    answers = [pack(ids=ids.take(chunk.indices)) for chunk in words.chunks]
+    answers = [pack(ids=ids.take(words.indices[end - len(own) : end])) for own, end in zip(asked, ends, strict=True)]
     return table.set_column(table.column_names.index("words"), "words", pa.array(answers, pa.binary()))
 
 
@@ -84,9 +87,13 @@ def _assemble(table: pa.Table, answers: pa.Table, buckets: int, vocabulary: byte
     own, counts = encode_firsts(firsts, vocabulary)
     ids = np.concatenate([*(part.flatten().to_numpy() for part in known), own])
     lengths = np.concatenate([*(part.value_lengths().to_numpy() for part in known), counts])
-    bounds, flat = assemble(starts, np.r_[place, len(place) + np.arange(len(firsts))][codes], ids, lengths)
-    ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
-    return pa.table({"doc_id": texts.column("doc_id"), "ids": ids})
+    place = np.r_[place, len(place) + np.arange(len(firsts))]
+    lists = []
+    for at in range(0, len(firsts), TEXTS_IN_STEP):
+        own = starts[at : at + TEXTS_IN_STEP + 1]
+        bounds, flat = assemble(own - own[0], place[codes[own[0] : own[-1]]], ids, lengths)
+        lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)))
+    return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.chunked_array(lists, pa.list_(pa.int32()))})
 
 
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -117,8 +124,8 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
+            for start in range(0, whole.num_rows, TEXTS_IN_STEP):
+                batch = whole.slice(start, TEXTS_IN_STEP)
                 ids = batch.column("ids")
                 starts = np.r_[0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))]
                 tokens = ids.flatten().to_numpy(zero_copy_only=False)

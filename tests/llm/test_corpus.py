@@ -5,10 +5,12 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from creditflow.llm import bpe, exact_dedup, fingerprints, language_id, license_scan, near_dedup, packing, quality, substring_dedup
+from creditflow.llm.blocks import pack
 from creditflow.llm.token_counts import count_tokens, read_token_files
 from creditflow.llm.tokens import encoding, read_vocabulary
 from creditflow.sources.storage import new_work_dir
@@ -129,6 +131,23 @@ def test_bpe_round_trip(docs, texts):
         assert bytes(rows[3 * k]["decoded"]).decode() == (text or "")
 
 
+def test_the_words_of_many_blocks_are_encoded_in_little_memory():
+    vocabulary = read_vocabulary()
+    encoding(vocabulary)
+    lists = [pa.array([f"w{block}x{k}" for k in range(1500)]) for block in range(120)]
+    asked = pa.table({"block": range(120), "bucket": [0] * 120, "words": [pack(words=words) for words in lists]})
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        answers = bpe._encode(asked, vocabulary).column("words").to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert counted.max_memory() < 15 * sum(words.nbytes for words in lists)
+    for words, answer in zip(lists[::40], answers[::40], strict=True):
+        ids = bpe.unpack(answer).column("ids").to_pylist()
+        assert ids == [encoding(vocabulary).encode_ordinary(" " + word) for word in words.to_pylist()]
+
+
 def test_repeated_passages_are_cut_as_by_brute_force(docs, texts):
     rows, first = {r["doc_id"]: r for r in substring_dedup.without_repeats(docs).collect()}, {}
     for k, text in enumerate(texts):
