@@ -19,6 +19,7 @@ passage that a third of the corpus holds costs one entry per block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditflow.llm.blocks import BLOCK_BYTES, in_blocks, parts_for, read_documents, text_bytes
+from creditflow.llm.blocks import BLOCK_BYTES, in_blocks, parts_for, read_documents, slices, text_bytes
 from creditflow.llm.words import GOLDEN, mix, rolling, word_hashes
 
 WINDOW = 13
@@ -63,14 +64,13 @@ def symbols(words: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndar
     return low, high, mix((sums[high] - sums[low]) * back[low] + (high - low).astype(np.uint64))
 
 
-class _Block:
-    """The texts of one block as flat word arrays."""
+class _Part:
+    """Some texts of one block as flat word arrays."""
 
-    def __init__(self, table: pa.Table):
-        texts = table.column("text").combine_chunks()
-        self.texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+    def __init__(self, batch: pa.RecordBatch):
+        self.batch, self.texts = batch, batch.column("text")
         self.starts, self.words = word_hashes(self.texts)
-        self.doc_ids = table.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+        self.doc_ids = batch.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
         self.text_of = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.starts))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +80,11 @@ class _Block:
         return at, hashes[at]
 
 
+def _parts(table: pa.Table) -> Iterator[_Part]:
+    """A block's texts, few at a time: their word arrays take many times the room of the texts."""
+    return map(_Part, slices(table.to_batches(), rows=table.num_rows))
+
+
 def _messages(block: int, buckets: int, keys: np.ndarray, docs: np.ndarray) -> pa.Table:
     """One row per bucket that gets some of the sorted ``keys``."""
     bucket = (keys % np.uint64(buckets)).astype(np.int32)
@@ -103,14 +108,23 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 
 def _send_symbols(table: pa.Table, buckets: int) -> pa.Table:
-    block = _Block(table)
-    low, _, keys = symbols(block.words, block.text_of)
-    order = np.lexsort((block.text_of[low], keys))
-    keys, texts = keys[order], block.text_of[low][order]
+    found = [_distinct_symbols(part) for part in _parts(table)]
+    keys, several = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, several = keys[order], several[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
+    times = np.diff(np.r_[first, len(keys)])
+    return _messages(table.column("block")[0].as_py(), buckets, keys[first], np.where(times > 1, np.uint8(1), several[first]))
+
+
+def _distinct_symbols(part: _Part) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols of some texts, and whether more than one of these texts holds each."""
+    low, _, keys = symbols(part.words, part.text_of)
+    order = np.lexsort((part.text_of[low], keys))
+    keys, texts = keys[order], part.text_of[low][order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
     last = np.r_[first[1:], len(keys)] - 1 if len(keys) else first
-    several = (texts[first] != texts[last]).astype(np.uint8)
-    return _messages(table.column("block")[0].as_py(), buckets, keys[first], several)
+    return keys[first], (texts[first] != texts[last]).astype(np.uint8)
 
 
 def _shared_symbols(table: pa.Table) -> pa.Table:
@@ -143,19 +157,29 @@ def _answers(table: pa.Table, wanted: np.ndarray, docs: np.ndarray) -> pa.Table:
     )
 
 
-def _send_windows(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
-    block = _Block(table)
-    low, high, keys = symbols(block.words, block.text_of)
-    own = ~np.isin(keys, _joined(shared, "keys", np.uint64))
-    size = len(block.words) + 1
+def _possible_repeats(part: _Part, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows without a symbol outside ``shared``, which is sorted, and the smallest doc_id of each."""
+    low, high, keys = symbols(part.words, part.text_of)
+    own = np.searchsorted(shared, keys, "left") == np.searchsorted(shared, keys, "right")
+    size = len(part.words) + 1
     unshared = np.bincount(np.maximum(high[own] - WINDOW, 0), minlength=size) - np.bincount(low[own] + 1, minlength=size)
-    at, hashes = block.windows()
+    at, hashes = part.windows()
     possible = np.cumsum(unshared)[at] == 0
-    hashes, docs = hashes[possible], block.doc_ids[block.text_of[at[possible]]]
+    return _smallest(hashes[possible], part.doc_ids[part.text_of[at[possible]]])
+
+
+def _smallest(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in order, each with the smallest of its ``docs``."""
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
     first = np.r_[True, hashes[1:] != hashes[:-1]] if len(hashes) else np.empty(0, bool)
-    return _messages(table.column("block")[0].as_py(), buckets, hashes[first], docs[first])
+    return hashes[first], docs[first]
+
+
+def _send_windows(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
+    known = np.sort(_joined(shared, "keys", np.uint64))
+    found = [_possible_repeats(part, known) for part in _parts(table)]
+    return _messages(table.column("block")[0].as_py(), buckets, *_smallest(*map(np.concatenate, zip(*found, strict=True))))
 
 
 def _first_documents(table: pa.Table) -> pa.Table:
@@ -170,28 +194,32 @@ def _first_documents(table: pa.Table) -> pa.Table:
 
 
 def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
-    block = _Block(table)
     keys, first = _joined(found, "keys", np.uint64), _joined(found, "docs", np.int64)
     order = np.argsort(keys)
     keys, first = np.r_[keys[order], np.uint64(0)], np.r_[first[order], np.iinfo(np.int64).max]
-    at, hashes = block.windows()
+    return pa.Table.from_batches([_without(part, keys, first) for part in _parts(table)])
+
+
+def _without(part: _Part, keys: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    """Some texts without the words of windows that a smaller doc_id holds, by the sorted ``keys`` and a last entry."""
+    at, hashes = part.windows()
     place = np.searchsorted(keys[:-1], hashes)
-    repeated = at[(keys[place] == hashes) & (first[place] < block.doc_ids[block.text_of[at]])]
-    size = len(block.words) + WINDOW + 1
+    repeated = at[(keys[place] == hashes) & (first[place] < part.doc_ids[part.text_of[at]])]
+    size = len(part.words) + WINDOW + 1
     covered = np.cumsum(np.bincount(repeated, minlength=size) - np.bincount(repeated + WINDOW, minlength=size)) > 0
     kept = []
-    for text, start, end in zip(block.texts.cast(pa.binary()).to_pylist(), block.starts[:-1], block.starts[1:], strict=True):
+    for text, start, end in zip(part.texts.cast(pa.binary()).to_pylist(), part.starts[:-1], part.starts[1:], strict=True):
         words = text.split()
         if covered[start:end].any():
             words = [word for word, gone in zip(words, covered[start:end], strict=True) if not gone]
         kept.append(b" ".join(words))
-    removed = np.concatenate([[0], np.cumsum(covered[: len(block.words)])])
-    carried = {"carried": table.column("carried")} if "carried" in table.column_names else {}
-    return pa.table(
+    removed = np.concatenate([[0], np.cumsum(covered[: len(part.words)])])
+    carried = {"carried": part.batch.column("carried")} if "carried" in part.batch.schema.names else {}
+    return pa.record_batch(
         {
-            "doc_id": table.column("doc_id").cast(pa.int64()),
-            "n_words": pa.array(np.diff(block.starts)),
-            "n_removed": pa.array(removed[block.starts[1:]] - removed[block.starts[:-1]]),
+            "doc_id": part.batch.column("doc_id").cast(pa.int64()),
+            "n_words": pa.array(np.diff(part.starts)),
+            "n_removed": pa.array(removed[part.starts[1:]] - removed[part.starts[:-1]]),
             "kept": pa.array(kept, pa.binary()).cast(pa.string()),
         }
         | carried

@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +150,34 @@ def test_the_words_of_many_blocks_are_encoded_in_little_memory():
         assert ids == [encoding(vocabulary).encode_ordinary(" " + word) for word in words.to_pylist()]
 
 
+def test_repeated_passages_are_found_in_little_memory():
+    def peak(texts):
+        table = pa.table({"block": pa.array([0] * texts, pa.int32()), "doc_id": range(texts), "text": [text] * texts})
+        tracemalloc.start()
+        substring_dedup._send_symbols(table, 4)
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    text = " ".join(f"w{k * k % 977}" for k in range(20_000))
+    assert peak(160) < 1.5 * peak(40)
+
+
+def test_repeated_passages_do_not_depend_on_how_a_block_is_taken(monkeypatch, texts):
+    table = pa.table({"block": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text": [text or "" for text in texts]})
+
+    def steps():
+        asked = substring_dedup._send_symbols(table, 3)
+        windows = substring_dedup._send_windows(table, substring_dedup._shared_symbols(asked), 3)
+        return asked, windows, substring_dedup._cut(table, substring_dedup._first_documents(windows))
+
+    whole = steps()
+    assert np.sum(whole[2].column("n_removed")) > 0
+    slices = substring_dedup.slices
+    monkeypatch.setattr(substring_dedup, "slices", lambda batches, rows: slices(batches, rows=2))
+    assert all(one.equals(other) for one, other in zip(whole, steps(), strict=True))
+
+
 def test_repeated_passages_are_cut_as_by_brute_force(docs, texts):
     rows, first = {r["doc_id"]: r for r in substring_dedup.without_repeats(docs).collect()}, {}
     for k, text in enumerate(texts):
