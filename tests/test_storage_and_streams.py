@@ -93,6 +93,12 @@ def test_streams_resume_and_match_batch_results_in_any_order(spark, small_dir):
     )
 
 
+def test_spend_keeps_no_visits_in_memory_between_batches(spark, small_dir):
+    root = new_work_dir(spark, "test_spend")
+    assert streaming.streaming_channel_spend(spark, small_dir, root).count() > 0
+    assert os.path.isdir(f"{root}/checkpoint/offsets") and not os.path.exists(f"{root}/checkpoint/state")
+
+
 def test_empty_report_exports_header_only(spark, small_dir):
     from creditflow.plans.report_jobs import export_report
     from creditflow.sources.schemas import CHANNEL_REPORT
