@@ -62,6 +62,17 @@ def test_long_journeys_get_the_same_credits_in_parts(spark, monkeypatch):
     assert {(r["conv_id"], r["session_id"]): r["ihc"] for r in parts} == pytest.approx(want)
 
 
+def test_scanning_long_journeys_does_not_shuffle_their_rows(spark):
+    visits, orders = (rows.localCheckpoint() for rows in J.with_positions(*feeds(spark)))
+    long = sequence.long_journeys(visits, orders.where("journey_len > 7"), 3, ("touch_pos", "journey_len"))
+    scan = sequence.chunked_scan(dealt_by=("user_id",))
+    twice = scan(scan(long, {"a": F.lit(1.0)}), {"b": F.col("a_cum")})
+    plan = twice._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("REPARTITION_BY_NUM") == 1
+    assert "Exchange hashpartitioning(conversion_id" not in plan
+    assert all(r["a_cum"] == r["touch_pos"] and r["a_tot"] == r["journey_len"] for r in twice.collect())
+
+
 def test_hot_users_have_the_same_positions(spark):
     rows = J.positioned_rows(*feeds(spark)).select("session_id", "conv_id", "_pos")
     split = J.positioned_rows(*feeds(spark), rows_per_split=10).select("session_id", "conv_id", "_pos")
