@@ -54,6 +54,7 @@ def _texts(table: pa.Table) -> pa.Table:
 
 def _ask(table: pa.Table, buckets: int) -> pa.Table:
     words = pieces(_texts(table).column("text").chunk(0))[2]
+    pa.default_memory_pool().release_unused()
     asked = {bucket: pack(words=words.take(pa.array(places))) for bucket, places in _dealt(words, buckets)}
     return pa.table(
         {
@@ -78,7 +79,10 @@ def _encode(table: pa.Table, vocabulary: bytes) -> pa.Table:
 
 def _assemble(table: pa.Table, answers: pa.Table, buckets: int, vocabulary: bytes) -> pa.Table:
     texts = _texts(table)
+    doc_ids = texts.column("doc_id")
     starts, codes, words, firsts = pieces(texts.column("text").chunk(0))
+    del texts
+    pa.default_memory_pool().release_unused()
     order = np.concatenate([np.empty(0, np.int64), *(places for _, places in _dealt(words, buckets))]).astype(np.int64)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
@@ -93,7 +97,7 @@ def _assemble(table: pa.Table, answers: pa.Table, buckets: int, vocabulary: byte
         own = starts[at : at + TEXTS_IN_STEP + 1]
         bounds, flat = assemble(own - own[0], place[codes[own[0] : own[-1]]], ids, lengths)
         lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)))
-    return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.chunked_array(lists, pa.list_(pa.int32()))})
+    return pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(lists, pa.list_(pa.int32()))})
 
 
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:

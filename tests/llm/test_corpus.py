@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditflow.llm import bpe, exact_dedup, fingerprints, language_id, license_scan, near_dedup, packing, quality, substring_dedup
 from creditflow.llm.blocks import pack
 from creditflow.llm.token_counts import count_tokens, read_token_files
-from creditflow.llm.tokens import encoding, read_vocabulary
+from creditflow.llm.tokens import encoding, pieces, read_vocabulary
 from creditflow.sources.storage import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block string, digest string"
@@ -150,6 +150,20 @@ def test_the_words_of_many_blocks_are_encoded_in_little_memory():
         assert ids == [encoding(vocabulary).encode_ordinary(" " + word) for word in words.to_pylist()]
 
 
+def test_texts_are_cut_into_words_in_little_memory():
+    texts = pa.array([" ".join(f"w{row * place % 997}" for place in range(300)) for row in range(3000)])
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        starts, codes, words, firsts = pieces(texts)
+    finally:
+        pa.set_memory_pool(usual)
+    assert counted.max_memory() < 3 * texts.nbytes
+    known = pa.concat_arrays([words, firsts]).to_pylist()
+    for row in (0, 1, 1499, 2999):
+        assert " ".join(known[code] for code in codes[starts[row] : starts[row + 1]]) == texts[row].as_py()
+
+
 def test_repeated_passages_are_found_in_little_memory():
     def peak(texts):
         table = pa.table({"block": pa.array([0] * texts, pa.int32()), "doc_id": range(texts), "text": [text] * texts})
