@@ -155,10 +155,11 @@ def test_texts_are_cut_into_words_in_little_memory():
     usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
     pa.set_memory_pool(counted)
     try:
-        starts, codes, words, firsts = pieces(texts)
+        pieces(texts)
     finally:
         pa.set_memory_pool(usual)
     assert counted.max_memory() < 3 * texts.nbytes
+    starts, codes, words, firsts = pieces(texts)
     known = pa.concat_arrays([words, firsts]).to_pylist()
     for row in (0, 1, 1499, 2999):
         assert " ".join(known[code] for code in codes[starts[row] : starts[row + 1]]) == texts[row].as_py()
