@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from creditflow.operators import cleaning, scoring, sequence
 from creditflow.operators import journeys as J
+from creditflow.operators import reporting as R
 from creditflow.plans import attribution_run as run
 from creditflow.plans import scoring_jobs
+from creditflow.plans.context import Inputs
 from creditflow.sources.storage import new_work_dir
 from creditflow.streaming import jobs as streaming_jobs
 
@@ -93,6 +95,21 @@ def test_a_run_validates_the_visits_once(spark, small_dir, monkeypatch):
         run._check_complete(spark, f"{root}/state", rest.unionByName(stray))
 
 
+def test_a_run_over_some_days_reports_from_its_own_visits_and_credits(spark, small_dir, monkeypatch):
+    inputs = Inputs(spark, small_dir)
+    sessions = inputs.sessions
+    calls, typed = [], cleaning.sessions_typed
+    monkeypatch.setattr(cleaning, "sessions_typed", lambda rows: calls.append(1) or typed(rows))
+    root = new_work_dir(spark, "test_run")
+    result = run.run_attribution(spark, small_dir, f"{root}/state", f"{root}/out", run.RunSettings("2024-10-01", "2024-10-31"))
+    assert len(calls) == 1
+    assert result.credits.columns == ["conv_id", "session_id", "ihc"]
+    want = R.channel_report(sessions, result.credits, inputs.orders, inputs.costs).orderBy("channel_name", "date").collect()
+    got = result.report.select("channel_name", "date", "cost", "ihc", "ihc_revenue").orderBy("channel_name", "date").collect()
+    assert got and [row[:2] for row in got] == [row[:2] for row in want]
+    assert [row[2:] for row in got] == [pytest.approx(row[2:]) for row in want]
+
+
 def test_request_documents_place_visits_once(spark, small_dir, monkeypatch):
     calls, placed = [], J.positioned_rows
     monkeypatch.setattr(J, "positioned_rows", lambda *args, **options: calls.append(1) or placed(*args, **options))
