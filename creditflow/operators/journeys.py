@@ -214,7 +214,8 @@ def equal_share_per_visit(placed: DataFrame) -> DataFrame:
 
     Every later order of the same user gives a visit 1 / (its journey's length), so the number
     of credits, their sum and the credited revenue are running sums over the orders from the
-    end of the user's time line. A visit that no order follows has null sums.
+    end of the user's time line. A visit that no order follows has null sums. The ``cost`` of
+    visits that have one is kept.
     """
     share = F.when(F.col("_kind") == 0, F.try_divide(F.lit(1.0), F.col("_pos")))
     summed = _along_timeline(
@@ -235,6 +236,7 @@ def equal_share_per_visit(placed: DataFrame) -> DataFrame:
         "credit_rows",
         F.when(credited, F.col("ihc")).alias("ihc"),
         F.when(credited, F.col("ihc_revenue")).alias("ihc_revenue"),
+        *(["cost"] if "cost" in placed.columns else []),
     )
 
 

@@ -53,8 +53,10 @@ def visit_facts(
 
 
 def with_costs(credited_visits: DataFrame, costs: DataFrame) -> DataFrame:
-    """Visits with their summed credits, and their spend."""
-    return credited_visits.join(costs.select("session_id", "cost"), "session_id", "left").select(
+    """Visits with their summed credits, and their spend, unless they carry it already."""
+    if "cost" not in credited_visits.columns:
+        credited_visits = credited_visits.join(costs.select("session_id", "cost"), "session_id", "left")
+    return credited_visits.select(
         "session_id",
         "channel_name",
         "date",

@@ -73,15 +73,21 @@ class Inputs:
         rows = self.positioned_rows(start, end, holdout, materialize)
         return journeys.split_positions(rows, self.sessions.columns, self.orders.columns)
 
-    def positioned_rows(self, start=None, end=None, holdout: bool = False, materialize: bool = False) -> DataFrame:
+    def positioned_rows(
+        self, start=None, end=None, holdout: bool = False, materialize: bool = False, spend: bool = False
+    ) -> DataFrame:
         """Bounded valid visits and orders in one frame with positions (``_kind``, ``_pos``).
 
-        Held-out orders leave before positions are taken, which depend on visits only.
+        Held-out orders leave before positions are taken, which depend on visits only. With
+        ``spend`` visits have their ``cost``: validation leaves them partitioned by visit id, so
+        they meet it there without another shuffle.
         """
-        key = (start, end, holdout)
+        key = (start, end, holdout, spend)
         if materialize and key in self._materialized:
             return self._materialized[key]
         s = journeys.bound_sessions(self.sessions, start, end)
+        if spend:
+            s = s.join(self.costs, "session_id", "left")
         o = journeys.bound_orders(self.orders, start, end)
         if holdout:
             o = journeys.exclude_orders(o, self.training)

@@ -25,7 +25,7 @@ def _stored(inputs: Inputs):
 def _equal_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel-day totals with equal-share credits, summed per visit without building journeys."""
     inputs = Inputs(spark, data_dir)
-    visits = equal_share_per_visit(inputs.positioned_rows(holdout=True, materialize=True))
+    visits = equal_share_per_visit(inputs.positioned_rows(holdout=True, materialize=True, spend=True))
     return R.channel_day_totals(R.with_costs(visits, inputs.costs))
 
 

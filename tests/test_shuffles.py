@@ -7,7 +7,7 @@ from creditflow.operators import cleaning, scoring, sequence
 from creditflow.operators import journeys as J
 from creditflow.operators import reporting as R
 from creditflow.plans import attribution_run as run
-from creditflow.plans import scoring_jobs
+from creditflow.plans import report_jobs, scoring_jobs
 from creditflow.plans.context import Inputs
 from creditflow.sources.storage import new_work_dir
 from creditflow.streaming import jobs as streaming_jobs
@@ -123,3 +123,9 @@ def test_the_streamed_report_builds_no_journeys(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(J, "pair_journeys", refuse)
     assert streaming_jobs.streaming_equal_share_report(spark, small_dir).count() > 0
+
+
+def test_visits_meet_their_spend_before_they_are_placed(spark, small_dir):
+    report = report_jobs.channel_report_equal_share(spark, small_dir)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "cost" in plan and "Exchange hashpartitioning(session_id" not in plan
