@@ -7,7 +7,7 @@ from creditflow.operators import cleaning, scoring, sequence
 from creditflow.operators import journeys as J
 from creditflow.operators import reporting as R
 from creditflow.plans import attribution_run as run
-from creditflow.plans import report_jobs, scoring_jobs
+from creditflow.plans import report_jobs, scoring_jobs, training
 from creditflow.plans.context import Inputs
 from creditflow.sources.storage import new_work_dir
 from creditflow.streaming import jobs as streaming_jobs
@@ -129,3 +129,10 @@ def test_visits_meet_their_spend_before_they_are_placed(spark, small_dir):
     report = report_jobs.channel_report_equal_share(spark, small_dir)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "cost" in plan and "Exchange hashpartitioning(session_id" not in plan
+
+
+def test_the_training_export_places_visits_once(spark, small_dir, monkeypatch):
+    calls, placed = [], J.positioned_rows
+    monkeypatch.setattr(J, "positioned_rows", lambda *args, **options: calls.append(1) or placed(*args, **options))
+    assert training.training_set_export(spark, small_dir).count() > 0
+    assert len(calls) == 1
