@@ -136,3 +136,16 @@ def test_the_training_export_places_visits_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(J, "positioned_rows", lambda *args, **options: calls.append(1) or placed(*args, **options))
     assert training.training_set_export(spark, small_dir).count() > 0
     assert len(calls) == 1
+
+
+def test_streamed_visits_are_not_matched_with_users_again(spark, small_dir, monkeypatch):
+    plans, stored = [], streaming_jobs.stored
+
+    def watched(rows, job):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return stored(rows, job)
+
+    monkeypatch.setattr(streaming_jobs, "stored", watched)
+    assert streaming_jobs.streaming_journeys(spark, small_dir).count() > 0
+    # The users' visit ids, and the rows of these ids.
+    assert plans and all(plan.count("Join LeftSemi") == 2 for plan in plans)
